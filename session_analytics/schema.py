@@ -85,3 +85,16 @@ CURATED_TABLE = "curated_player_sessions"
 DAILY_TABLE = "agg_player_daily_metrics"
 RETENTION_TABLE = "cohort_retention_flags"
 LANDING_TABLE = "raw_player_session_events"
+
+# Typed layout of the retention table (also the published daily rows plus the flag).
+RETENTION_SCHEMA = T.StructType(
+    [
+        T.StructField("player_id", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("sessions", T.LongType()),
+        T.StructField("total_session_minutes", T.DoubleType()),
+        T.StructField("avg_stake_amount", T.DoubleType()),
+        T.StructField("deposit_amount_total", T.DoubleType()),
+        T.StructField("returned_next_day", T.BooleanType()),
+    ]
+)

@@ -64,6 +64,7 @@ class IngestResult:
 
     report: DataFrame
     commits: int
+    new_rows: DataFrame
 
     def totals(self) -> tuple[int, int]:
         """(rows offered, rows inserted) over all batches of the run."""
@@ -104,11 +105,11 @@ def ingest_offered(
     )
     stage = stage_path or work_path(spark, "ingest-stage")
     groups.write.mode("overwrite").parquet(f"{stage}/batches")
-    groups = spark.read.parquet(f"{stage}/batches")
+    groups = spark.read.schema(groups.schema).parquet(f"{stage}/batches")
 
     winners = rows_to_land(pending, landed).join(groups.select("batch_id", "commit_group"), "batch_id")
     winners.write.mode("overwrite").partitionBy("commit_group").parquet(f"{stage}/rows")
-    staged = spark.read.parquet(f"{stage}/rows")
+    staged = spark.read.schema(winners.schema).parquet(f"{stage}/rows")
 
     inserted = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted_rows"))
     report = (
@@ -122,7 +123,7 @@ def ingest_offered(
         )
     )
     report.write.mode("overwrite").parquet(f"{stage}/report")
-    report = spark.read.parquet(f"{stage}/report")
+    report = spark.read.schema(report.schema).parquet(f"{stage}/report")
 
     group_ids = [r[0] for r in groups.select("commit_group").distinct().orderBy("commit_group").collect()]
     attempts = manifest.groupBy("batch_id").agg(
@@ -150,7 +151,11 @@ def ingest_offered(
                 )
             )
             batch_rows.write.mode("append").parquet(manifest_path)
-    return IngestResult(report=report.drop("commit_group"), commits=len(group_ids))
+    return IngestResult(
+        report=report.drop("commit_group"),
+        commits=len(group_ids),
+        new_rows=staged.select(*EVENT_COLUMNS),
+    )
 
 
 def append_new(spark: SparkSession, rows: DataFrame, landing_path: str) -> int:
@@ -166,7 +171,7 @@ def append_new(spark: SparkSession, rows: DataFrame, landing_path: str) -> int:
     new_rows = first.select(KEY, "w.*").select(*EVENT_COLUMNS)
     stage = work_path(spark, "append-stage")
     new_rows.write.parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(new_rows.schema).parquet(stage)
     n = staged.count()
     if n:
         staged.write.mode("append").parquet(landing_path)
