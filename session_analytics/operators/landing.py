@@ -123,26 +123,25 @@ def first_offer_per_event(offered: DataFrame) -> DataFrame:
     )
 
 
-def accepted_offers(offered: DataFrame) -> DataFrame:
+def accepted_offers(offered: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Typed rows of accepted batches, with their batch position."""
-    checked = check_offers(offered)
-    accepted = (
-        checked.groupBy("batch_id")
-        .agg(F.count_if(any_bad()).alias("violating_rows"))
-        .where(F.col("violating_rows") == 0)
-        .select("batch_id")
+    verdicts = verdicts if verdicts is not None else batch_verdicts(offered)
+    accepted = verdicts.where(F.col("accepted")).select("batch_id")
+    return (
+        check_offers(offered)
+        .join(accepted, "batch_id", "left_semi")
+        .select("batch_id", "batch_seq", *typed_payload())
     )
-    return checked.join(accepted, "batch_id", "left_semi").select("batch_id", "batch_seq", *typed_payload())
 
 
-def rows_to_land(offered: DataFrame, landed: DataFrame) -> DataFrame:
+def rows_to_land(offered: DataFrame, landed: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """The rows that applying ``offered`` in batch order adds to ``landed``.
 
     One row per event id not yet landed: its first copy by (batch_id,
     batch_seq) among accepted batches, with the batch it lands from.
     """
     payload = [c for c in EVENT_COLUMNS if c != KEY]
-    fresh = accepted_offers(offered).join(landed.select(KEY), KEY, "left_anti")
+    fresh = accepted_offers(offered, verdicts).join(landed.select(KEY), KEY, "left_anti")
     first = F.min(F.struct("batch_id", "batch_seq", *payload)).alias("w")
     return fresh.groupBy(KEY).agg(first).select(
         "w.batch_id", "w.batch_seq", KEY, *[F.col(f"w.{c}").alias(c) for c in payload]
@@ -151,8 +150,11 @@ def rows_to_land(offered: DataFrame, landed: DataFrame) -> DataFrame:
 
 def batch_ingest_counts(offered: DataFrame, landed: DataFrame) -> DataFrame:
     """Per batch: rows offered, whether it is accepted, and rows it inserts."""
-    inserted = rows_to_land(offered, landed).groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted_rows"))
-    return batch_verdicts(offered).join(inserted, "batch_id", "left").select(
+    verdicts = batch_verdicts(offered)
+    inserted = rows_to_land(offered, landed, verdicts).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("inserted_rows")
+    )
+    return verdicts.join(inserted, "batch_id", "left").select(
         "batch_id",
         "offered_rows",
         "accepted",

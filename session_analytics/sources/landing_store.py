@@ -107,7 +107,7 @@ def ingest_offered(
     groups.write.mode("overwrite").parquet(f"{stage}/batches")
     groups = spark.read.schema(groups.schema).parquet(f"{stage}/batches")
 
-    winners = rows_to_land(pending, landed).join(groups.select("batch_id", "commit_group"), "batch_id")
+    winners = rows_to_land(pending, landed, groups).join(groups.select("batch_id", "commit_group"), "batch_id")
     winners.write.mode("overwrite").partitionBy("commit_group").parquet(f"{stage}/rows")
     staged = spark.read.schema(winners.schema).parquet(f"{stage}/rows")
 
