@@ -217,3 +217,32 @@ def out_of_range_events(
         )
         .where(F.col("stake_out") | F.col("duration_out") | F.col("deposit_out"))
     )
+
+
+def daily_player_currency_metrics(events: DataFrame) -> DataFrame:
+    """Daily player metrics kept apart per currency code, so no amount is added across currencies."""
+    return (
+        with_event_date(events)
+        .groupBy("player_id", "event_date", "currency")
+        .agg(
+            A.distinct_count("session_id").alias("sessions"),
+            A.rows().alias("events"),
+            A.stake_total().alias("stake_total"),
+            A.mean_stake().alias("avg_stake_amount"),
+            A.deposit_total().alias("deposit_amount_total"),
+        )
+    )
+
+
+def inconsistent_session_durations(events: DataFrame) -> DataFrame:
+    """Sessions whose events disagree on the session length they repeat."""
+    return (
+        events.groupBy("session_id")
+        .agg(
+            A.rows().alias("events"),
+            A.distinct_count("session_duration_seconds").alias("durations"),
+            F.min("session_duration_seconds").alias("min_duration_seconds"),
+            F.max("session_duration_seconds").alias("max_duration_seconds"),
+        )
+        .where(F.col("durations") >= 2)
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from session_analytics.functions.calendar import week_start
 from session_analytics.operators.metrics import next_day_active, player_days, with_event_date
 
 
@@ -191,3 +192,20 @@ def dense_player_calendar(events: DataFrame) -> DataFrame:
         F.coalesce("events", F.lit(0)).cast("long").alias("events"),
         F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
     )
+
+
+def weekly_retention_rate(events: DataFrame) -> DataFrame:
+    """Per ISO week (Monday start): active players and those active again the following week."""
+    weeks = (
+        player_days(events)
+        .where(F.col("player_id").isNotNull())
+        .select("player_id", week_start("event_date").alias("week_start"))
+        .distinct()
+    )
+    w = Window.partitionBy("player_id").orderBy(F.unix_date("week_start")).rangeBetween(7, 7)
+    return (
+        weeks.withColumn("back", F.count(F.lit(1)).over(w) > 0)
+        .groupBy("week_start")
+        .agg(F.count(F.lit(1)).alias("active_players"), F.count_if("back").alias("returned_players"))
+        .withColumn("retention_rate", F.col("returned_players") / F.col("active_players"))
+    )

@@ -206,3 +206,18 @@ def approx_sessions_per_player_day(spark: SparkSession, folder: str) -> DataFram
 def approx_stake_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated stake quantiles per game and day."""
     return SK.approx_stake_percentiles(_events(spark, folder))
+
+
+def daily_player_currency_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily player metrics per currency code, never added across currencies."""
+    return AC.daily_player_currency_metrics(_events(spark, folder))
+
+
+def inconsistent_session_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose events carry different session lengths."""
+    return AC.inconsistent_session_durations(_events(spark, folder))
+
+
+def weekly_retention_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ISO week: active players and the share active again the next week."""
+    return R.weekly_retention_rate(_events(spark, folder))
