@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from pathlib import Path
 
 import duckdb
@@ -28,7 +29,7 @@ def oracle_text(name: str) -> str:
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{os.environ.get("ORACLE_TIMEZONE", "UTC")}'")
     for t in TABLES:
         path = Path(folder) / f"{t}.parquet"
         if path.exists():
