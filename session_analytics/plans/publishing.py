@@ -17,7 +17,7 @@ from session_analytics.operators import curate as C
 from session_analytics.operators import incremental as INC
 from session_analytics.operators import metrics as M
 from session_analytics.operators import publish as P
-from session_analytics.schema import DAILY_COLUMNS, EVENT_COLUMNS, RETENTION_COLUMNS
+from session_analytics.schema import DAILY_COLUMNS, EVENT_COLUMNS
 from session_analytics.session import prepare, work_path
 from session_analytics.sources import landing_store as LS
 from session_analytics.sources.synthetic import ingest_synthetic
