@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from session_analytics.functions.calendar import utc_date
 from session_analytics.schema import DAILY_COLUMNS, EVENT_SCHEMA, RETENTION_COLUMNS
+from session_analytics.streaming import runner
 
 CHANGELOG_SCHEMA = T.StructType(
     [
@@ -151,16 +152,18 @@ def daily_changelog(events: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_stream(events: DataFrame, sink_path: str, checkpoint: str) -> StreamingQuery:
+def start_daily_stream(
+    events: DataFrame, sink_path: str, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Run the changelog over every available input file, then stop."""
-    return (
+    writer = (
         daily_changelog(events)
         .writeStream.format("parquet")
         .option("path", sink_path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    return runner.start(events.sparkSession, writer, state_partitions)
 
 
 def read_changelog(spark: SparkSession, sink_path: str) -> DataFrame:
