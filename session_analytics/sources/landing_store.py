@@ -104,11 +104,11 @@ def ingest_offered(
         "commit_group", F.floor(F.coalesce(F.sum("offered_rows").over(in_order), F.lit(0)) / rows_per_commit)
     )
     stage = stage_path or work_path(spark, "ingest-stage")
-    groups.write.mode("overwrite").parquet(f"{stage}/batches")
+    groups.write.mode("errorifexists").parquet(f"{stage}/batches")
     groups = spark.read.schema(groups.schema).parquet(f"{stage}/batches")
 
     winners = rows_to_land(pending, landed, groups).join(groups.select("batch_id", "commit_group"), "batch_id")
-    winners.write.mode("overwrite").partitionBy("commit_group").parquet(f"{stage}/rows")
+    winners.write.mode("errorifexists").partitionBy("commit_group").parquet(f"{stage}/rows")
     staged = spark.read.schema(winners.schema).parquet(f"{stage}/rows")
 
     inserted = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted_rows"))
@@ -122,7 +122,7 @@ def ingest_offered(
             "commit_group",
         )
     )
-    report.write.mode("overwrite").parquet(f"{stage}/report")
+    report.write.mode("errorifexists").parquet(f"{stage}/report")
     report = spark.read.schema(report.schema).parquet(f"{stage}/report")
 
     group_ids = [r[0] for r in groups.select("commit_group").distinct().orderBy("commit_group").collect()]
