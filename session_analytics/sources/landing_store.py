@@ -96,7 +96,8 @@ def ingest_offered(
     pending = offered.join(committed_batches(manifest), "batch_id", "left_anti")
     landed = read_landing(spark, landing_path)
 
-    verdicts = batch_verdicts(pending)
+    arrival = pending.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+    verdicts = batch_verdicts(pending).join(arrival, "batch_id")
     # Commit groups: whole batches in id order, about rows_per_commit offered rows each.
     # One row per batch: this is the manifest-sized batch list, not event data.
     in_order = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -129,16 +130,18 @@ def ingest_offered(
     attempts = manifest.groupBy("batch_id").agg(
         F.max("attempt").alias("last_attempt"), F.first("source_uri").alias("source_uri")
     )
-    received = pending.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+    if manifest_path:
+        # One row per pending batch with its commit group, staged once for every commit below.
+        batch_log = groups.join(attempts, "batch_id", "left")
+        batch_log.write.mode("errorifexists").parquet(f"{stage}/batch_log")
+        batch_log = spark.read.schema(batch_log.schema).parquet(f"{stage}/batch_log")
     for g in group_ids:
         rows = staged.where(F.col("commit_group") == g).select(*EVENT_COLUMNS)
         rows.write.mode("append").parquet(landing_path)
         if manifest_path:
             stamp = now or dt.datetime.now(dt.timezone.utc)
             batch_rows = (
-                report.where(F.col("commit_group") == g)
-                .join(attempts, "batch_id", "left")
-                .join(received, "batch_id", "left")
+                batch_log.where(F.col("commit_group") == g)
                 .select(
                     "batch_id",
                     (F.coalesce("last_attempt", F.lit(0)) + 1).cast("int").alias("attempt"),
