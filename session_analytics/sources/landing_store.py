@@ -161,21 +161,32 @@ def ingest_offered(
     )
 
 
-def append_new(spark: SparkSession, rows: DataFrame, landing_path: str) -> int:
-    """Append typed rows whose event id is not landed yet (first row per id wins).
-
-    Returns the number of rows inserted, counted before the write since the
-    new rows are no longer new afterwards.
+def append_new_in_chunks(
+    spark: SparkSession, rows: DataFrame, chunk_column: str, landing_path: str, stage_path: str | None = None
+) -> list[tuple[int, int, int]]:
+    """Append typed rows whose event id is not landed yet, one commit per chunk in chunk order.
+
+    The rows to add are computed once (anti join on the key column, first row
+    per new id by chunk then payload) and staged partitioned by chunk; each
+    commit then appends one staged chunk. Returns (chunk, rows offered, rows
+    inserted) per chunk, counted before the writes.
     """
     ensure_landing_table(spark, landing_path)
     landed = read_landing(spark, landing_path)
-    fresh = rows.select(*EVENT_COLUMNS).join(landed.select(KEY), KEY, "left_anti")
-    first = fresh.groupBy(KEY).agg(F.min(F.struct(*[c for c in EVENT_COLUMNS if c != KEY])).alias("w"))
-    new_rows = first.select(KEY, "w.*").select(*EVENT_COLUMNS)
-    stage = work_path(spark, "append-stage")
-    new_rows.write.parquet(stage)
-    staged = spark.read.schema(new_rows.schema).parquet(stage)
-    n = staged.count()
-    if n:
-        staged.write.mode("append").parquet(landing_path)
-    return n
+    payload = [c for c in EVENT_COLUMNS if c != KEY]
+    offered = rows.groupBy(chunk_column).agg(F.count(F.lit(1)).alias("offered_rows"))
+    fresh = rows.join(landed.select(KEY), KEY, "left_anti")
+    first = fresh.groupBy(KEY).agg(F.min(F.struct(chunk_column, *payload)).alias("w"))
+    new_rows = first.select(KEY, "w.*").select(*EVENT_COLUMNS, chunk_column)
+    stage = stage_path or work_path(spark, "append-stage")
+    new_rows.write.mode("errorifexists").partitionBy(chunk_column).parquet(f"{stage}/rows")
+    staged = spark.read.schema(new_rows.schema).parquet(f"{stage}/rows")
+    counts = offered.join(staged.groupBy(chunk_column).agg(F.count(F.lit(1)).alias("inserted_rows")), chunk_column, "left")
+    report = [
+        (int(r[chunk_column]), int(r["offered_rows"]), int(r["inserted_rows"] or 0))
+        for r in counts.orderBy(chunk_column).collect()
+    ]
+    for chunk, _, inserted in report:
+        if inserted:
+            staged.where(F.col(chunk_column) == chunk).select(*EVENT_COLUMNS).write.mode("append").parquet(landing_path)
+    return report

@@ -118,19 +118,15 @@ def ingest_synthetic(
 ) -> list[tuple[int, int]]:
     """Generate events and append the new ones to the landing table in committed chunks.
 
-    Chunks are consecutive ranges of generated rows; each is one append job,
+    Chunks are consecutive ranges of ``rows_per_commit`` generated rows; the
+    new rows are found once for all chunks, then each chunk is one append job,
     so a failure keeps earlier chunks and a rerun adds nothing already landed.
     Returns (rows offered, rows inserted) per chunk.
     """
-    from session_analytics.sources.landing_store import append_new
+    from session_analytics.sources.landing_store import append_new_in_chunks
 
     if rows_per_commit < 1:
         raise ValueError("rows_per_commit must be at least 1")
     events = synthetic_events(spark, players, days, per_day, seed, anchor)
-    total = max(players, 0) * max(days, 0) * max(per_day, 0)
-    report = []
-    for start in range(0, total, rows_per_commit):
-        chunk = events.where((F.col("_row") >= start) & (F.col("_row") < start + rows_per_commit)).drop("_row")
-        inserted = append_new(spark, chunk, landing_path)
-        report.append((min(rows_per_commit, total - start), inserted))
-    return report
+    chunked = events.withColumn("_chunk", F.expr(f"_row div {rows_per_commit}")).drop("_row")
+    return [(o, i) for _, o, i in append_new_in_chunks(spark, chunked, "_chunk", landing_path)]
