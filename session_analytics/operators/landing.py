@@ -9,7 +9,7 @@ the smallest ``batch_seq`` winning among copies; landed rows never change.
 Applying batches one by one in id order gives the same table as one set
 operation: for every event id not yet landed, keep the first row, by
 (batch_id, batch_seq), among all accepted batches. That is how every job here
-computes it: an aggregate per batch (the verdicts), a semi join with the
+computes it: an aggregate per batch (the decisions), a semi join with the
 accepted batches, an anti join with the landed keys and a ``min`` per event
 id, all combinable and all distributed. The landed side contributes its key
 column only.
@@ -62,7 +62,7 @@ def typed_payload(prefix: str = "typed_") -> list[Column]:
     return [F.col(f"{prefix}{c}").alias(c) for c in EVENT_COLUMNS]
 
 
-def batch_verdicts(offered: DataFrame) -> DataFrame:
+def batch_acceptance(offered: DataFrame) -> DataFrame:
     """Per batch: rows offered, rows with a bad value, and whether the batch is accepted."""
     return (
         check_offers(offered)
@@ -123,10 +123,10 @@ def first_offer_per_event(offered: DataFrame) -> DataFrame:
     )
 
 
-def accepted_offers(offered: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+def accepted_offers(offered: DataFrame, decisions: DataFrame | None = None) -> DataFrame:
     """Typed rows of accepted batches, with their batch position."""
-    verdicts = verdicts if verdicts is not None else batch_verdicts(offered)
-    accepted = verdicts.where(F.col("accepted")).select("batch_id")
+    decisions = decisions if decisions is not None else batch_acceptance(offered)
+    accepted = decisions.where(F.col("accepted")).select("batch_id")
     return (
         check_offers(offered)
         .join(accepted, "batch_id", "left_semi")
@@ -134,14 +134,14 @@ def accepted_offers(offered: DataFrame, verdicts: DataFrame | None = None) -> Da
     )
 
 
-def rows_to_land(offered: DataFrame, landed: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+def rows_to_land(offered: DataFrame, landed: DataFrame, decisions: DataFrame | None = None) -> DataFrame:
     """The rows that applying ``offered`` in batch order adds to ``landed``.
 
     One row per event id not yet landed: its first copy by (batch_id,
     batch_seq) among accepted batches, with the batch it lands from.
     """
     payload = [c for c in EVENT_COLUMNS if c != KEY]
-    fresh = accepted_offers(offered, verdicts).join(landed.select(KEY), KEY, "left_anti")
+    fresh = accepted_offers(offered, decisions).join(landed.select(KEY), KEY, "left_anti")
     first = F.min(F.struct("batch_id", "batch_seq", *payload)).alias("w")
     return fresh.groupBy(KEY).agg(first).select(
         "w.batch_id", "w.batch_seq", KEY, *[F.col(f"w.{c}").alias(c) for c in payload]
@@ -150,11 +150,11 @@ def rows_to_land(offered: DataFrame, landed: DataFrame, verdicts: DataFrame | No
 
 def batch_ingest_counts(offered: DataFrame, landed: DataFrame) -> DataFrame:
     """Per batch: rows offered, whether it is accepted, and rows it inserts."""
-    verdicts = batch_verdicts(offered)
-    inserted = rows_to_land(offered, landed, verdicts).groupBy("batch_id").agg(
+    decisions = batch_acceptance(offered)
+    inserted = rows_to_land(offered, landed, decisions).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("inserted_rows")
     )
-    return verdicts.join(inserted, "batch_id", "left").select(
+    return decisions.join(inserted, "batch_id", "left").select(
         "batch_id",
         "offered_rows",
         "accepted",

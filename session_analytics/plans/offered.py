@@ -47,8 +47,8 @@ def daily_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_contract_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per batch: offered rows, violating rows and the verdict."""
-    return L.batch_verdicts(_offered(spark, folder)).select("batch_id", "offered_rows", "violating_rows", "accepted")
+    """Per batch: offered rows, violating rows and the decision."""
+    return L.batch_acceptance(_offered(spark, folder)).select("batch_id", "offered_rows", "violating_rows", "accepted")
 
 
 def landing_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def first_offer_per_event(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per batch: rows offered, verdict and rows inserted when all batches land in order."""
+    """Per batch: rows offered, decision and rows inserted when all batches land in order."""
     return L.batch_ingest_counts(_offered(spark, folder), landed_events(spark, folder))
 
 

@@ -1,4 +1,4 @@
--- Per batch: rows offered, verdict, rows inserted when all batches land in order.
+-- Per batch: rows offered, decision, rows inserted when all batches land in order.
 WITH conv AS (
   SELECT *,
     CASE WHEN regexp_matches(regexp_replace(event_time, '^\s+|\s+$', '', 'g'),
@@ -39,9 +39,9 @@ checked AS (
       OR b_stake_amount OR b_session_duration_seconds OR b_is_deposit OR b_deposit_amount AS bad
   FROM flags
 ),
-verdict AS (SELECT batch_id, count(*) AS offered_rows, count(*) FILTER (WHERE bad) = 0 AS accepted FROM checked GROUP BY 1),
+decision AS (SELECT batch_id, count(*) AS offered_rows, count(*) FILTER (WHERE bad) = 0 AS accepted FROM checked GROUP BY 1),
 cand AS (
-  SELECT c.* FROM checked c JOIN verdict v USING (batch_id)
+  SELECT c.* FROM checked c JOIN decision v USING (batch_id)
   WHERE v.accepted AND c.event_id NOT IN (SELECT event_id FROM raw_session_events)
 ),
 winners AS (
@@ -51,4 +51,4 @@ winners AS (
 ),
 ins AS (SELECT batch_id, count(*) AS n FROM winners GROUP BY 1)
 SELECT v.batch_id, v.offered_rows, v.accepted, CAST(coalesce(i.n, 0) AS BIGINT) AS inserted_rows
-FROM verdict v LEFT JOIN ins i USING (batch_id)
+FROM decision v LEFT JOIN ins i USING (batch_id)

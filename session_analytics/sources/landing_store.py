@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from session_analytics.operators.landing import batch_verdicts, rows_to_land
+from session_analytics.operators.landing import batch_acceptance, rows_to_land
 from session_analytics.schema import COMMITTED, EVENT_COLUMNS, EVENT_SCHEMA, FAILED, KEY, MANIFEST_SCHEMA
 from session_analytics.session import work_path
 
@@ -97,11 +97,11 @@ def ingest_offered(
     landed = read_landing(spark, landing_path)
 
     arrival = pending.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
-    verdicts = batch_verdicts(pending).join(arrival, "batch_id")
+    decisions = batch_acceptance(pending).join(arrival, "batch_id")
     # Commit groups: whole batches in id order, about rows_per_commit offered rows each.
     # One row per batch: this is the manifest-sized batch list, not event data.
     in_order = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    groups = verdicts.withColumn(
+    groups = decisions.withColumn(
         "commit_group", F.floor(F.coalesce(F.sum("offered_rows").over(in_order), F.lit(0)) / rows_per_commit)
     )
     stage = stage_path or work_path(spark, "ingest-stage")
