@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from session_analytics.operators.metrics import with_event_date
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps almost
-# every estimate well inside a 5% error bound.
+# Relative standard deviation of the distinct-count sketch. At 1% every
+# estimate stayed inside a 5%-or-1 error bound on the test tables, where 2% and
+# 3% sketches under-counted small sets (16 sessions estimated as 14). Each
+# group holds a sketch of about 13 KB while aggregating.
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
