@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from session_analytics.operators import sketches as SK
@@ -13,8 +15,9 @@ from session_analytics.operators.sessions import inactivity_sessions
 from session_analytics.sources.tables import landed_events, offered_events
 
 
-def test_distinct_estimates_within_bound(spark, sf001):
-    events = landed_events(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_distinct_estimates_within_bound(spark, scale):
+    events = landed_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
     exact = events.groupBy(F.to_date("event_time").alias("event_date")).agg(F.count_distinct("player_id").alias("n"))
     approx = SK.approx_daily_active_players(events)
     for r in approx.join(exact, "event_date").collect():
