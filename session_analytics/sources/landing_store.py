@@ -123,8 +123,6 @@ def ingest_offered(
             "commit_group",
         )
     )
-    report.write.mode("errorifexists").parquet(f"{stage}/report")
-    report = spark.read.schema(report.schema).parquet(f"{stage}/report")
 
     group_ids = [r[0] for r in groups.select("commit_group").distinct().orderBy("commit_group").collect()]
     attempts = manifest.groupBy("batch_id").agg(
