@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_MINUTE = 60_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -41,11 +40,6 @@ def truncate_micros(ts: Column | str, unit_micros: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_micros)))
 
 
-def day_number(d: Column | str) -> Column:
-    """Days since 1970-01-01 of a date."""
-    return F.unix_date(_col(d))
-
-
 def week_start(d: Column | str) -> Column:
     """Monday of the ISO week holding a date."""
     d = _col(d)

@@ -17,7 +17,7 @@ from session_analytics.operators import curate as C
 from session_analytics.operators import incremental as INC
 from session_analytics.operators import metrics as M
 from session_analytics.operators import publish as P
-from session_analytics.schema import DAILY_COLUMNS, EVENT_COLUMNS
+from session_analytics.schema import CURATED_TABLE, DAILY_COLUMNS, DAILY_TABLE, EVENT_COLUMNS, RETENTION_TABLE
 from session_analytics.session import prepare, work_path
 from session_analytics.sources import landing_store as LS
 from session_analytics.sources.synthetic import ingest_synthetic
@@ -85,9 +85,9 @@ def publish_player_tables(spark: SparkSession, folder: str, root: str | None = N
     prepare(spark)
     root = root or work_path(spark, "published")
     targets = P.PublishTargets(
-        curated=Target(path=f"{root}/curated_player_sessions"),
-        daily=Target(path=f"{root}/agg_player_daily_metrics"),
-        retention=Target(path=f"{root}/cohort_retention_flags"),
+        curated=Target(path=f"{root}/{CURATED_TABLE}"),
+        daily=Target(path=f"{root}/{DAILY_TABLE}"),
+        retention=Target(path=f"{root}/{RETENTION_TABLE}"),
     )
     return P.publish_player_tables(spark, landed_events(spark, folder), targets)
 

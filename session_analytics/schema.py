@@ -29,8 +29,6 @@ EVENT_TYPES: dict[str, T.DataType] = dict(EVENT_FIELDS)
 
 # Landing table: every column is required and event_id is the key.
 EVENT_SCHEMA = T.StructType([T.StructField(n, t, nullable=False) for n, t in EVENT_FIELDS])
-# Curated rows may carry nulls in any column except event_time.
-CURATED_SCHEMA = T.StructType([T.StructField(n, t, nullable=True) for n, t in EVENT_FIELDS])
 
 KEY = "event_id"
 # Payload columns delivered as text that must convert to a typed value.
@@ -84,7 +82,6 @@ RETENTION_COLUMNS = [
 CURATED_TABLE = "curated_player_sessions"
 DAILY_TABLE = "agg_player_daily_metrics"
 RETENTION_TABLE = "cohort_retention_flags"
-LANDING_TABLE = "raw_player_session_events"
 
 # Typed layout of the retention table (also the published daily rows plus the flag).
 RETENTION_SCHEMA = T.StructType(
