@@ -124,7 +124,9 @@ def ingest_offered(
         )
     )
 
-    group_ids = [r[0] for r in groups.select("commit_group").distinct().orderBy("commit_group").collect()]
+    # One entry per commit: the group id and how many rows it adds.
+    per_group = report.groupBy("commit_group").agg(F.sum("inserted_rows").alias("n")).orderBy("commit_group")
+    commits = [(r["commit_group"], int(r["n"] or 0)) for r in per_group.collect()]
     attempts = manifest.groupBy("batch_id").agg(
         F.max("attempt").alias("last_attempt"), F.first("source_uri").alias("source_uri")
     )
@@ -133,9 +135,9 @@ def ingest_offered(
         batch_log = groups.join(attempts, "batch_id", "left")
         batch_log.write.mode("errorifexists").parquet(f"{stage}/batch_log")
         batch_log = spark.read.schema(batch_log.schema).parquet(f"{stage}/batch_log")
-    for g in group_ids:
-        rows = staged.where(F.col("commit_group") == g).select(*EVENT_COLUMNS)
-        rows.write.mode("append").parquet(landing_path)
+    for g, adds in commits:
+        if adds:
+            staged.where(F.col("commit_group") == g).select(*EVENT_COLUMNS).write.mode("append").parquet(landing_path)
         if manifest_path:
             stamp = now or dt.datetime.now(dt.timezone.utc)
             batch_rows = (
@@ -154,7 +156,7 @@ def ingest_offered(
             batch_rows.write.mode("append").parquet(manifest_path)
     return IngestResult(
         report=report.drop("commit_group"),
-        commits=len(group_ids),
+        commits=len(commits),
         new_rows=staged.select(*EVENT_COLUMNS),
     )
 
