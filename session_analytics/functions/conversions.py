@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from session_analytics.schema import EVENT_TYPES
 
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ISO_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+# White space ignored around an event time (the characters of the regex class \s).
+WHITE_SPACE = " \t\n\r\f\u000b"
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 WHOLE = r"^[+-]?\d+$"
 # Flag spellings, compared after lower-casing.
@@ -37,9 +38,15 @@ def _col(c: Column | str) -> Column:
 
 
 def to_event_time(text: Column | str) -> Column:
-    """ISO-8601 text to a timestamp; a missing zone is read as UTC, whatever the session zone."""
-    s = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    zoned = F.when(s.rlike(ISO_ZONE), s).otherwise(F.concat(s, F.lit("Z")))
+    """ISO-8601 text to a timestamp; a missing zone is read as UTC, whatever the session zone.
+
+    Once the text has the ISO shape, it carries a zone exactly when it ends in
+    ``Z`` or its sixth character from the end is the sign of a ``+hh:mm``
+    offset, which avoids a second regular expression per row.
+    """
+    s = F.btrim(_col(text), F.lit(WHITE_SPACE))
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(ISO_TIME), F.try_to_timestamp(zoned))
 
 
