@@ -79,14 +79,19 @@ def inactivity_sessions(events: DataFrame, gap_minutes: int = 30, slice_micros:
         F.unix_micros("event_time").alias("t"),
     ).withColumn("slice", F.floor(F.col("t") / F.lit(slice_micros)))
 
-    # Level 1: segments inside each (player, slice).
+    # Level 1: segments inside each (player, slice); the events are shuffled once, here.
     in_slice = Window.partitionBy("player_id", "slice").orderBy("t")
     seg_start = F.coalesce((F.col("t") - F.lag("t").over(in_slice)) > gap, F.lit(True))
     ev = ev.withColumn("new_seg", seg_start.cast("int")).withColumn(
         "seg", F.sum("new_seg").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     )
-    segments = ev.groupBy("player_id", "slice", "seg").agg(
-        F.min("t").alias("seg_start"), F.max("t").alias("seg_end")
+    # Reduce the events to one row per (segment, labelled session): everything later
+    # works on these partials, never on the events again.
+    partials = ev.groupBy("player_id", "slice", "seg", "session_id").agg(
+        F.min("t").alias("first_us"), F.max("t").alias("last_us"), A.rows().alias("events")
+    )
+    segments = partials.groupBy("player_id", "slice", "seg").agg(
+        F.min("first_us").alias("seg_start"), F.max("last_us").alias("seg_end")
     )
 
     # Level 2: chain segments of a player whose gaps are at most ``gap``.
@@ -100,13 +105,13 @@ def inactivity_sessions(events: DataFrame, gap_minutes: int = 30, slice_micros:
             by_player.rowsBetween(Window.unboundedPreceding, 0)
         ),
     )
-    # Level 3: give every event its session and aggregate.
+    # Level 3: give every partial its session and aggregate.
     return (
-        ev.join(chained.select("player_id", "slice", "seg", "session_start_us"), ["player_id", "slice", "seg"])
+        partials.join(chained.select("player_id", "slice", "seg", "session_start_us"), ["player_id", "slice", "seg"])
         .groupBy("player_id", "session_start_us")
         .agg(
-            F.max("t").alias("end_us"),
-            A.rows().alias("events"),
+            F.max("last_us").alias("end_us"),
+            F.sum("events").alias("events"),
             A.distinct_count("session_id").alias("labelled_sessions"),
         )
         .select(
