@@ -90,25 +90,31 @@ def inactivity_sessions(events: DataFrame, gap_minutes: int = 30, slice_micros:
     partials = ev.groupBy("player_id", "slice", "seg", "session_id").agg(
         F.min("t").alias("first_us"), F.max("t").alias("last_us"), A.rows().alias("events")
     )
-    segments = partials.groupBy("player_id", "slice", "seg").agg(
-        F.min("first_us").alias("seg_start"), F.max("last_us").alias("seg_end")
-    )
-
-    # Level 2: chain segments of a player whose gaps are at most ``gap``.
-    by_player = Window.partitionBy("player_id").orderBy("seg_start", "slice", "seg")
-    prev_end = F.max("seg_end").over(by_player.rowsBetween(Window.unboundedPreceding, -1))
-    chained = segments.withColumn(
-        "opens", F.coalesce((F.col("seg_start") - prev_end) > gap, F.lit(True))
-    ).withColumn(
-        "session_start_us",
-        F.last(F.when(F.col("opens"), F.col("seg_start")), ignorenulls=True).over(
-            by_player.rowsBetween(Window.unboundedPreceding, 0)
-        ),
+    # Level 2: chain segments of a player whose gaps are at most ``gap``, over the
+    # partial rows themselves (no self-join). The first row of each segment decides
+    # whether the segment opens a session: every row before it in player order
+    # belongs to an earlier segment.
+    in_seg = Window.partitionBy("player_id", "slice", "seg")
+    by_player = Window.partitionBy("player_id").orderBy("seg_start", "slice", "seg", "first_us", "session_id")
+    prev_end = F.max("last_us").over(by_player.rowsBetween(Window.unboundedPreceding, -1))
+    first_in_seg = F.row_number().over(in_seg.orderBy("first_us", "session_id")) == 1
+    chained = (
+        partials.withColumn("seg_start", F.min("first_us").over(in_seg))
+        .withColumn("first_in_seg", first_in_seg)
+        .withColumn(
+            "opens",
+            F.col("first_in_seg") & F.coalesce((F.col("seg_start") - prev_end) > gap, F.lit(True)),
+        )
+        .withColumn(
+            "session_start_us",
+            F.last(F.when(F.col("opens"), F.col("seg_start")), ignorenulls=True).over(
+                by_player.rowsBetween(Window.unboundedPreceding, 0)
+            ),
+        )
     )
-    # Level 3: give every partial its session and aggregate.
+    # Level 3: aggregate the partials per rebuilt session.
     return (
-        partials.join(chained.select("player_id", "slice", "seg", "session_start_us"), ["player_id", "slice", "seg"])
-        .groupBy("player_id", "session_start_us")
+        chained.groupBy("player_id", "session_start_us")
         .agg(
             F.max("last_us").alias("end_us"),
             F.sum("events").alias("events"),
