@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from session_analytics.llm import bpe, language, licenses, warc
+from session_analytics.llm import bpe, chat, contamination, jaccard, language, licenses, neighbours, secrets, warc
+from session_analytics.llm.keys import row_key
 from session_analytics.session import work_path
 from session_analytics.sources.tables import read_table
 
@@ -73,3 +74,40 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out), "text", "lang")
     found = docs.select("doc_id", held_out.alias("held_out"), language.identified(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score"), "found.languages")
+
+
+def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and which ones."""
+    docs = read_table(spark, folder, "documents")
+    return contamination.report(docs, read_table(spark, folder, "benchmark"), "doc_id", "text", "item_id", "text").drop("key")
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials found in each document, with digests of the strong ones' places."""
+    docs = read_table(spark, folder, "documents")
+    order = F.create_map(*[F.lit(x) for k, kind in enumerate(secrets.KINDS) for x in (kind, k)])
+    spans = secrets.secret_spans(docs, "doc_id", "text").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", order[F.col("kind")].alias("rank"), "kind", "end"))).alias("spans"))
+    found = docs.select("doc_id", row_key("doc_id", "text").alias("key")).join(spans, "key", "left")
+    found = found.withColumn("spans", F.coalesce("spans", F.expr("cast(array() as array<struct<start:bigint,rank:int,kind:string,end:bigint>>)")))
+    strong = F.filter("spans", lambda s: s["kind"].isin(list(secrets.STRONG)))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, secrets.STRONG), F.sha2(listed(strong), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text, once for each participant."""
+    return chat.perspectives(read_table(spark, folder, "conversations"), "conv_id", "turn", "role", "text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word n-grams overlap by three quarters or more."""
+    groups = jaccard.similar_groups(read_table(spark, folder, "documents"), "doc_id", "text")
+    return groups.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("group").alias("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector id."""
+    rows = read_table(spark, folder, "embeddings")
+    found = neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), "vec_id", "embedding", 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

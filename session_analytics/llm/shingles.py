@@ -1,8 +1,8 @@
 """Word n-grams of whole texts as sorted sets of column numbers, computed for many texts at once.
 
 Words are runs of anything but ASCII white space, with A-Z lowered. An n-gram's
-column number is a 51-bit hash. N-grams known to be frequent may be renumbered
-above all hashes, in order of frequency, so that ascending order puts rare ones first.
+column number is a 46-bit hash below a 5-bit level, which is 0 unless the n-gram is
+known to be frequent; ascending order thus puts rare n-grams first.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-HASH_BITS = 51
-FIRST_FREQUENT = 1 << HASH_BITS
-_ROW_SHIFT = np.uint64(HASH_BITS + 1)
-_ROWS_AT_ONCE = 1 << (63 - HASH_BITS)
+HASH_BITS = 46
+LEVELS = 32
+HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
+# Frequencies are counted for the upper 40 bits of the hash.
+COUNTED_SHIFT = np.uint64(HASH_BITS - 40)
+_ROW_SHIFT = np.uint64(HASH_BITS + 5)
+_ROWS_AT_ONCE = 1 << 12
 _BYTES_AT_ONCE = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint64) + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype(np.uint64) + 1
@@ -92,20 +95,25 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = upto
 
 
-def ngram_sets(texts: pa.Array, width: int, frequent: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def ngram_sets(texts: pa.Array, width: int, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bounds, columns) of each run of texts: row i's set is columns[bounds[i]:bounds[i + 1]], ascending.
 
-    `frequent` holds hashes of frequent n-grams, the most frequent last.
+    `frequent` holds the counted hash bits of frequent n-grams, ascending, and their levels.
     """
-    if frequent is not None and len(frequent):
-        by_hash = np.argsort(frequent)
-        known = frequent[by_hash]
     for at, data, ends in _slices(texts):
-        rows, hashes = _ngram_hashes(data, ends, width)
-        if frequent is not None and len(frequent):
-            near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            hashes = np.where(known[near] == hashes, np.uint64(FIRST_FREQUENT) + by_hash[near].astype(np.uint64), hashes)
-        keys = np.sort((rows.astype(np.uint64) << _ROW_SHIFT) | hashes)
+        rows, columns = _ngram_hashes(data, ends, width)
+        if frequent is not None and len(frequent[0]):
+            known, levels = frequent
+            counted = columns >> COUNTED_SHIFT
+            near = np.minimum(np.searchsorted(known, counted), len(known) - 1)
+            columns = columns | np.where(known[near] == counted, levels[near] << np.uint64(HASH_BITS), np.uint64(0))
+        keys = np.sort((rows.astype(np.uint64) << _ROW_SHIFT) | columns)
         keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
         counts = np.bincount((keys >> _ROW_SHIFT).astype(np.int64), minlength=len(ends))
-        yield at, np.concatenate(([0], np.cumsum(counts))), keys & np.uint64((1 << (HASH_BITS + 1)) - 1)
+        yield at, np.concatenate(([0], np.cumsum(counts))), keys & np.uint64((1 << (HASH_BITS + 5)) - 1)
+
+
+def fingerprints(bounds: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each set, equal for equal sets whatever their levels; 0 for the empty set."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed((columns & HASH_MASK) + np.uint64(1)), dtype=np.uint64)))
+    return (sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
