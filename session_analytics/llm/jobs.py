@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from session_analytics.llm import bpe, chat, contamination, jaccard, language, licenses, neighbours, secrets, warc
+from session_analytics.llm import bpe, chat, contamination, jaccard, language, licenses, neighbours, secrets, warc, wrappers
 from session_analytics.llm.keys import row_key
 from session_analytics.session import work_path
 from session_analytics.sources.tables import read_table
@@ -111,3 +111,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "embeddings")
     found = neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), "vec_id", "embedding", 20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without what surrounds it."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return wrappers.main_text(pages, "url", "html").select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
