@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from session_analytics.llm import bpe, contamination, jaccard, language, secrets
 from session_analytics.llm.jobs import vocabulary_path
-from session_analytics.llm.keys import row_key
+from session_analytics.llm.keys import broadcast_if_small, row_key, stored
 from session_analytics.session import work_path
 from session_analytics.sources.tables import read_table
 
@@ -26,25 +26,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the least id; without ids, any one."""
+    """Keep one document of each group of near copies, the one with the least id, and one of rows equal in id and text."""
     groups = jaccard.similar_groups(docs, "doc_id", "text")
-    # The group's least id and, where rows share that id, the least content choose one key.
-    chosen = groups.where("n > 0 and (id = `group` or `group` is null)").groupBy("group", F.when(F.col("group").isNull(), F.col("key")).alias("alone")).agg(F.min("key").alias("key"))
-    blank = groups.where("n = 0").select("key")
-    keys = chosen.select("key").unionByName(blank).distinct()
-    return _once(docs).join(keys.withColumnRenamed("key", "_key"), F.col("_key") == row_key("doc_id", "text"), "left_semi")
-
-
-def _once(docs: DataFrame) -> DataFrame:
-    """Rows that repeat both id and text go but for one."""
-    return docs.dropDuplicates(["doc_id", "text"])
+    rows = groups.groupBy("key").agg(F.first("n").alias("n"), F.first("root").alias("root"), F.count("*").alias("times"))
+    chosen = rows.where("n > 0").groupBy("root").agg(F.min("key").alias("chosen"))
+    rows = rows.join(chosen, "root", "left").withColumn("stays", (F.col("n") == 0) | (F.col("key") == F.col("chosen")))
+    # Most documents are neither dropped nor repeated; they pass without a shuffle.
+    rows = stored(rows.where("not stays or times > 1").select(F.col("key").alias("_key"), "stays"))
+    is_row = F.col("_key") == row_key("doc_id", "text")
+    once = docs.join(broadcast_if_small(rows.where("stays")), is_row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(broadcast_if_small(rows), is_row, "left_anti").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
     found = contamination.report(docs, read_table(spark, folder, "benchmark"), "doc_id", "text", "item_id", "text")
-    bad = found.where("contaminated").select(F.col("key").alias("_key")).distinct()
-    return docs.join(bad, F.col("_key") == row_key("doc_id", "text"), "left_anti")
+    bad = stored(found.where("contaminated").select(F.col("key").alias("_key")).distinct())
+    return docs.join(broadcast_if_small(bad), F.col("_key") == row_key("doc_id", "text"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

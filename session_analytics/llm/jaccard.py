@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from session_analytics.llm.components import components
-from session_analytics.llm.keys import row_key, stored
+from session_analytics.llm.keys import broadcast_if_small, row_key, stored
 from session_analytics.llm.shingles import COUNTED_SHIFT, LEVELS, fingerprints, ngram_sets
 
 WIDTH = 5
@@ -31,6 +31,16 @@ MOST_FREQUENT = 1 << 18
 _TALLY_AT_ONCE = 1 << 21
 
 
+def _packed(ascending: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as gaps, byte by byte of all gaps, which compresses well on the way."""
+    return np.diff(ascending, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(gaps, dtype=np.uint32)
+
+
 def frequent_ngrams(texts: DataFrame, text: str, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     """Counted hash bits and levels of the most frequent n-grams of all texts, ascending by hash."""
     blocks = max(256, 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -44,7 +54,8 @@ def frequent_ngrams(texts: DataFrame, text: str, width: int = WIDTH) -> tuple[np
             order = np.argsort(block, kind="stable")
             ends = np.cumsum(np.bincount(block, minlength=blocks))
             rest, counts = rest[order], counts[order].astype("<u4")
-            columns = [pa.array([x[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)], pa.binary()) for x in (rest, counts)]
+            runs = list(zip([0, *ends[:-1]], ends))
+            columns = [pa.array([pack(x[a:b]) for a, b in runs], pa.binary()) for x, pack in ((rest, _packed), (counts, np.ndarray.tobytes))]
             return pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), *columns], ["block", "keys", "counts"])
 
         for batch in batches:
@@ -58,7 +69,8 @@ def frequent_ngrams(texts: DataFrame, text: str, width: int = WIDTH) -> tuple[np
             yield flush()
 
     def total(table: pa.Table) -> pa.Table:
-        keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), "<u4") for c in ("keys", "counts"))
+        keys = np.concatenate([_unpacked(x) for x in table["keys"].to_pylist()])
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
         keys, which = np.unique(keys, return_inverse=True)
         n = np.bincount(which, weights=counts, minlength=len(keys)).astype(np.int64)
         keep = n >= FREQUENT
@@ -147,9 +159,14 @@ def shared_columns(leading: DataFrame, percent: int = PERCENT, hubs: int = HUBS)
 
 
 def linked(pairs: DataFrame, texts: DataFrame, text: str, row_id: str, members: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """Those pairs (a, b) of set numbers whose full overlap reaches the threshold."""
+    """Those pairs (a, b) of set numbers whose full overlap reaches the threshold.
+
+    Only one text of each set in question is read again; texts are shuffled for that only
+    where those sets are too many to send to every executor.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     keys = members.groupBy("set").agg(F.min("key").alias("key")).join(wanted, "set")
+    keys = broadcast_if_small(stored(keys))
 
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
@@ -176,7 +193,7 @@ def linked(pairs: DataFrame, texts: DataFrame, text: str, row_id: str, members:
 
 
 def similar_groups(texts: DataFrame, row_id: str, text: str, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """For each row: its id, `key`, number of n-grams and `group`, the least id among all texts linked to it, directly or not.
+    """For each row: its id, `key`, number of n-grams, `root` (a number of its group) and `group`, the least id among all texts linked to it, directly or not.
 
     Texts link when their n-gram sets have a Jaccard similarity of `percent` hundredths or more.
     Null and blank texts have no n-grams and link with nothing; each is its own group. Rows
@@ -201,4 +218,4 @@ def similar_groups(texts: DataFrame, row_id: str, text: str, width: int = WIDTH,
     roots = components(links)
     grouped = members.join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
     least = grouped.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
-    return grouped.join(least, "root", "left").select("id", "key", F.col("n").cast("long").alias("n"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("group"))
+    return grouped.join(least, "root", "left").select("id", "key", "root", F.col("n").cast("long").alias("n"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("group"))

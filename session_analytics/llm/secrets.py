@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from session_analytics.llm.keys import row_key
+from session_analytics.llm.keys import broadcast_if_small, row_key, stored
 
 REACH = 200
 MASK = "[secret]"
@@ -79,6 +79,7 @@ def redacted(texts: DataFrame, row_id: str, text: str, mask: str = MASK) -> Data
     before = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = secret_spans(texts, row_id, text).withColumn("done", F.coalesce(F.max("end").over(before), F.lit(0)))
     cuts = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "done"))).alias("cuts"))
+    cuts = broadcast_if_small(stored(cuts))
     whole = F.struct(*[F.col(c) for c in texts.columns])
     joined = texts.select(row_key(row_id, text).alias("key"), F.col(text).alias("text"), whole.alias("row")).join(cuts, "key", "left")
     kept = F.transform("cuts", lambda c: F.when(c["start"] >= c["done"], F.concat(F.substring("text", c["done"] + 1, c["start"] - c["done"]), F.lit(mask))).otherwise(""))
