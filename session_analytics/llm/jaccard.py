@@ -28,7 +28,7 @@ HUBS = 8
 # N-grams in this many texts count as frequent. The list only orders columns; beyond the most frequent ones they stay in hash order.
 FREQUENT = 20
 MOST_FREQUENT = 1 << 18
-_TALLY_AT_ONCE = 1 << 21
+_TALLY_AT_ONCE = 1 << 20
 
 
 def _packed(ascending: np.ndarray) -> bytes:

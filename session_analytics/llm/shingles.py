@@ -19,7 +19,7 @@ HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
 COUNTED_SHIFT = np.uint64(HASH_BITS - 40)
 _ROW_SHIFT = np.uint64(HASH_BITS + 5)
 _ROWS_AT_ONCE = 1 << 12
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint64) + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype(np.uint64) + 1
 _IS_WORD = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
