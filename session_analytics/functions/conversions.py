@@ -26,8 +26,8 @@ from session_analytics.schema import EVENT_TYPES
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 # White space ignored around an event time (the characters of the regex class \s).
 WHITE_SPACE = " \t\n\r\f\u000b"
-DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-WHOLE = r"^[+-]?\d+$"
+DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+WHOLE = r"^[+-]?\d+\z"
 # Flag spellings, compared after lower-casing.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]

@@ -157,7 +157,8 @@ def top_players_by_daily_stake(events: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("event_date", "player_id")
         .agg(F.coalesce(F.sum(clean), F.lit(0.0)).alias("stake_total"))
     )
-    w = Window.partitionBy("event_date").orderBy(F.desc("stake_total"), F.asc("player_id"))
+    # Sums of doubles differ in their last digits with the order of rows; rounding makes ties of equal totals.
+    w = Window.partitionBy("event_date").orderBy(F.round("stake_total", 6).desc(), F.asc("player_id"))
     return (
         per_player.withColumn("stake_rank", F.row_number().over(w))
         .where(F.col("stake_rank") <= k)

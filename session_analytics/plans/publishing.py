@@ -24,6 +24,9 @@ from session_analytics.sources.synthetic import ingest_synthetic
 from session_analytics.sources.tables import LANDED, landed_events, manifest, offered_events, table_path
 from session_analytics.sources.warehouse import Target, read_target, write_partitions, write_table
 
+# Whole-table jobs commit this many batches at once; a failure costs at most the work on these.
+BATCHES_PER_COMMIT = 25
+
 
 def _copy(df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").parquet(path)
@@ -116,20 +119,20 @@ def backfill_date_range(
     return P.backfill_dates(spark, events, first, last, published)
 
 
-def ingest_offered_batches(spark: SparkSession, folder: str, rows_per_commit: int = 1_000_000) -> DataFrame:
+def ingest_offered_batches(spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
     """Apply every offered batch, in id order, to a copy of the landing table; returns the table."""
     prepare(spark)
     landing = landing_copy(spark, folder)
-    LS.ingest_offered(spark, offered_events(spark, folder), landing, None, rows_per_commit)
+    LS.ingest_offered(spark, offered_events(spark, folder), landing, None, batches_per_commit)
     return LS.read_landing(spark, landing)
 
 
-def resume_ingest_after_stop(spark: SparkSession, folder: str, rows_per_commit: int = 1_000_000) -> DataFrame:
+def resume_ingest_after_stop(spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
     """Restart the ingest: skip batches the manifest marks committed, land the rest in order."""
     prepare(spark)
     landing = landing_copy(spark, folder)
     manifest_path = _copy(manifest(spark, folder), work_path(spark, "manifest"))
-    LS.ingest_offered(spark, offered_events(spark, folder), landing, manifest_path, rows_per_commit)
+    LS.ingest_offered(spark, offered_events(spark, folder), landing, manifest_path, batches_per_commit)
     return LS.read_landing(spark, landing)
 
 
@@ -147,7 +150,7 @@ def ingest_synthetic_events(
     return LS.read_landing(spark, landing)
 
 
-def incremental_publish_new_batches(spark: SparkSession, folder: str, rows_per_commit: int = 1_000_000) -> DataFrame:
+def incremental_publish_new_batches(spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
     """Land the pending batches, then upsert only the affected player-days of the published table."""
     prepare(spark)
     landing = landing_copy(spark, folder)
@@ -155,7 +158,7 @@ def incremental_publish_new_batches(spark: SparkSession, folder: str, rows_per_c
     published = work_path(spark, "published-retention")
     write_partitions(M.retention_table(C.curate(LS.read_landing(spark, landing))), published, "event_date")
 
-    result = LS.ingest_offered(spark, offered_events(spark, folder), landing, manifest_path, rows_per_commit)
+    result = LS.ingest_offered(spark, offered_events(spark, folder), landing, manifest_path, batches_per_commit)
     keys = INC.affected_player_days(result.new_rows)
     fresh = P.retention_for_days(C.curate(LS.read_landing(spark, landing)), keys)
     P.upsert_player_days(spark, published, fresh, keys)

@@ -77,7 +77,7 @@ def ingest_offered(
     offered: DataFrame,
     landing_path: str,
     manifest_path: str | None = None,
-    rows_per_commit: int = 1_000_000,
+    batches_per_commit: int = 1,
     stage_path: str | None = None,
     now: dt.datetime | None = None,
 ) -> IngestResult:
@@ -89,8 +89,8 @@ def ingest_offered(
     order so a failure keeps every earlier commit. With a manifest, each batch
     attempt adds a manifest row (``committed`` or ``failed``).
     """
-    if rows_per_commit < 1:
-        raise ValueError("rows_per_commit must be at least 1")
+    if batches_per_commit < 1:
+        raise ValueError("batches_per_commit must be at least 1")
     ensure_landing_table(spark, landing_path)
     manifest = read_manifest(spark, manifest_path)
     pending = offered.join(committed_batches(manifest), "batch_id", "left_anti")
@@ -98,18 +98,18 @@ def ingest_offered(
 
     arrival = pending.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
     decisions = batch_acceptance(pending).join(arrival, "batch_id")
-    # Commit groups: whole batches in id order, about rows_per_commit offered rows each.
+    # Commit groups: whole batches in id order, batches_per_commit in each.
     # One row per batch: this is the manifest-sized batch list, not event data.
-    in_order = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.orderBy("batch_id")
     groups = decisions.withColumn(
-        "commit_group", F.floor(F.coalesce(F.sum("offered_rows").over(in_order), F.lit(0)) / rows_per_commit)
+        "commit_group", F.floor((F.row_number().over(in_order) - 1) / batches_per_commit)
     )
     stage = stage_path or work_path(spark, "ingest-stage")
     groups.write.mode("errorifexists").parquet(f"{stage}/batches")
     groups = spark.read.schema(groups.schema).parquet(f"{stage}/batches")
 
     winners = rows_to_land(pending, landed, groups).join(groups.select("batch_id", "commit_group"), "batch_id")
-    winners.write.mode("errorifexists").partitionBy("commit_group").parquet(f"{stage}/rows")
+    winners.hint("rebalance", "commit_group").write.mode("errorifexists").partitionBy("commit_group").parquet(f"{stage}/rows")
     staged = spark.read.schema(winners.schema).parquet(f"{stage}/rows")
 
     inserted = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted_rows"))

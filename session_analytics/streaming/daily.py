@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from session_analytics.functions.calendar import utc_date
 from session_analytics.schema import DAILY_COLUMNS, EVENT_SCHEMA, RETENTION_COLUMNS
 from session_analytics.streaming import runner
+from session_analytics.streaming.runner import ANY_AGE
 
 CHANGELOG_SCHEMA = T.StructType(
     [
@@ -71,7 +72,7 @@ STATE_SCHEMA = T.StructType(
 
 def event_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Landed events read as a stream of Parquet files with the landing schema."""
-    return spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    return spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", ANY_AGE).parquet(folder)
 
 
 def _contributions(events: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Spark's file source skips files a week older than the newest it has seen, which loses
+# batches copied with their old times. Every reader here takes files of any age instead.
+ANY_AGE = "36500d"
+
 
 def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` with ``state_partitions`` state partitions (the session setting is restored)."""

@@ -47,3 +47,8 @@ def test_amounts_durations_flags(spark):
         600, 60, -5, None, None, None, None, None]
     assert _convert(spark, to_flag, ["true", "TRUE", "t", "Yes", "y", "1", "false", "False", "f", "no", "N", "0",
                                      "maybe", "2", "", None]) == [True] * 6 + [False] * 6 + [None] * 4
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    assert _convert(spark, to_amount, ["1.5", "1.5\n", "1.5 "]) == [1.5, None, None]
+    assert _convert(spark, to_duration, ["15", "15\n"]) == [15, None]

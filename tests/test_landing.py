@@ -67,11 +67,11 @@ def test_empty_batch_changes_nothing(spark, scratch):
 def test_commits_per_batch_and_manifest_resume(spark, scratch):
     path, manifest = f"{scratch}/landing", f"{scratch}/manifest"
     rows = [good_offer(b, s, f"e{b}-{s}") for b in (1, 2, 3) for s in range(3)]
-    result = LS.ingest_offered(spark, offered(spark, rows), path, manifest, rows_per_commit=1)
+    result = LS.ingest_offered(spark, offered(spark, rows), path, manifest)
     assert result.commits == 3
     m = spark.read.parquet(manifest)
     assert sorted(r.batch_id for r in m.where("status = 'committed'").collect()) == [1, 2, 3]
-    again = LS.ingest_offered(spark, offered(spark, rows), path, manifest, rows_per_commit=1)
+    again = LS.ingest_offered(spark, offered(spark, rows), path, manifest)
     assert again.totals() == (0, 0) and LS.read_landing(spark, path).count() == 9
 
 
