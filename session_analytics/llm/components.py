@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from session_analytics.llm.keys import stored
+from session_analytics.llm.keys import written
 
 
 def _to_least(pairs: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         large = _to_least(both).where("neighbour > node").select(F.col("neighbour").alias("node"), F.col("least").alias("neighbour")).distinct()
         small = _to_least(large)
         small = small.select(F.col("neighbour").alias("a"), F.col("least").alias("b")).unionByName(small.select(F.col("node").alias("a"), F.col("least").alias("b")))
-        links = stored(small.where("a != b").distinct())
+        links = written(small.where("a != b").distinct(), "component-links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from session_analytics.llm.components import components
-from session_analytics.llm.keys import broadcast_if_small, row_key, stored
+from session_analytics.llm.keys import broadcast_if_small, row_key, small_batches, written
 from session_analytics.llm.shingles import COUNTED_SHIFT, LEVELS, fingerprints, ngram_sets
 
 WIDTH = 5
@@ -166,7 +166,7 @@ def linked(pairs: DataFrame, texts: DataFrame, text: str, row_id: str, members:
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     keys = members.groupBy("set").agg(F.min("key").alias("key")).join(wanted, "set")
-    keys = broadcast_if_small(stored(keys))
+    keys = broadcast_if_small(written(keys, "compared-sets"))
 
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
@@ -199,21 +199,25 @@ def similar_groups(texts: DataFrame, row_id: str, text: str, width: int = WIDTH,
     Null and blank texts have no n-grams and link with nothing; each is its own group. Rows
     without an id take part, but lend their groups no id.
     """
-    members = stored(memberships(texts, row_id, text, width))
-    shared = stored(shared_columns(leading_columns(texts, text, frequent_ngrams(texts, text, width), width, percent), percent))
+    small_batches(texts.sparkSession)
+    members = written(memberships(texts, row_id, text, width), "ngram-sets")
+    shared = written(shared_columns(leading_columns(texts, text, frequent_ngrams(texts, text, width), width, percent), percent), "shared-ngrams")
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     near_hubs = shared.select("set", F.explode("hubs").alias("hub")).select(*ordered("set", "hub")).distinct()
-    links = stored(linked(near_hubs, texts, text, row_id, members, width, percent))
+    links = written(linked(near_hubs, texts, text, row_id, members, width, percent), "links-to-hubs")
 
     roots = components(links)
     rows = shared.drop("hubs").join(roots, F.col("set") == F.col("node"), "left").select("column", "set", "n", "place", F.coalesce("root", "set").alias("root"))
-    main = rows.groupBy("column").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rows = stored(rows.join(main.select("column", "main"), "column"))
+    # Most columns lie within one component by now; only the others are looked at again.
+    mixed = rows.groupBy("column").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("column")
+    rows = written(rows.join(mixed, "column", "left_semi"), "mixed-ngrams")
+    rows = rows.join(rows.groupBy("column").agg(F.mode("root").alias("main")), "column")
     other = rows.where("root != main").select("column", *[F.col(c).alias(f"{c}_") for c in ("set", "n", "place", "root")])
     fits = F.least(F.col("n") - F.col("place"), F.col("n_") - F.col("place_")) >= _needed(F.col("n"), F.col("n_"), percent)
     apart = (F.col("root") != F.col("root_")) & ((F.col("root") == F.col("main")) | (F.col("set") < F.col("set_")))
     across = rows.join(other, "column").where(apart & fits).select(*ordered("set", "set_")).distinct().join(near_hubs, ["a", "b"], "left_anti")
-    links = links.unionByName(linked(stored(across), texts, text, row_id, members, width, percent))
+    more = linked(written(across, "pairs-across"), texts, text, row_id, members, width, percent)
+    links = links.unionByName(written(more, "links-across"))
 
     roots = components(links)
     grouped = members.join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from session_analytics.session import ensure_checkpoint_dir
+from session_analytics.session import ensure_checkpoint_dir, work_path
 
 # A table of at most this many narrow rows may be sent to every executor (tens of megabytes).
 BROADCAST_ROWS = 200_000
+# Bytes of a batch that goes to Python. By rows alone, a batch of long texts takes hundreds of megabytes with its copies.
+BATCH_BYTES = 4 << 20
 
 
 def row_key(row_id: str, text: str) -> Column:
@@ -25,6 +27,18 @@ def stored(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table computed once and kept as Parquet in the shared work folder, which takes a fraction of a checkpoint's space."""
+    path = work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on the session hands texts to Python in batches of `BATCH_BYTES`."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def broadcast_if_small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if it has at most `most` rows; otherwise joins with it shuffle."""
     return F.broadcast(table) if table.limit(most + 1).count() <= most else table
