@@ -7,15 +7,16 @@ makes a candidate unless the places it has in both sets bound the overlap below
 their sizes ask for. The overlap of candidates is then counted in full.
 
 Groups of near copies would make pairs with the square of their size. So sets are first
-compared with a few hubs of each column only. What that links counts as one component,
-and the pairs still to be compared are those between different components.
+compared with a few hubs of each column only. What that links counts as one component.
+Sets outside a column's main component then meet some of its members, and only those
+that still stand apart meet all of them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from session_analytics.llm.components import components
@@ -25,6 +26,8 @@ from session_analytics.llm.shingles import COUNTED_SHIFT, LEVELS, fingerprints,
 WIDTH = 5
 PERCENT = 75
 HUBS = 8
+# Sets of a column's main component that the column's other sets meet before they meet all.
+HEADS = 64
 # N-grams in this many texts count as frequent. The list only orders columns; beyond the most frequent ones they stay in hash order.
 FREQUENT = 20
 MOST_FREQUENT = 1 << 18
@@ -192,6 +195,35 @@ def linked(pairs: DataFrame, texts: DataFrame, text: str, row_id: str, members:
     return sized.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
 
 
+def _ordered(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+
+
+def pairs_across(shared: DataFrame, roots: DataFrame, percent: int = PERCENT, heads: int | None = None) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share leading columns and may link.
+
+    With `heads`, only pairs of a set with so many of the column's main component. They join most
+    of what belongs together, so that few sets are left to meet a large component in full.
+    """
+    rows = shared.drop("hubs").join(roots, F.col("set") == F.col("node"), "left").select("column", "set", "n", "place", F.coalesce("root", "set").alias("root"))
+    # Most columns lie within one component by now; only the others are looked at again.
+    mixed = rows.groupBy("column").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("column")
+    rows = written(rows.join(mixed, "column", "left_semi"), "mixed-ngrams")
+    rows = rows.join(rows.groupBy("column").agg(F.mode("root").alias("main")), "column")
+    other = rows.where("root != main").select("column", *[F.col(c).alias(f"{c}_") for c in ("set", "n", "place", "root")])
+    if heads:
+        turn = F.row_number().over(Window.partitionBy("column").orderBy(F.xxhash64("set"), "set"))
+        rows = rows.where("root = main").withColumn("turn", turn).where(F.col("turn") <= heads)
+    needed = _needed(F.col("n"), F.col("n_"), percent)
+    apart = (F.col("root") != F.col("root_")) & ((F.col("root") == F.col("main")) | (F.col("set") < F.col("set_")))
+    met = rows.join(other, "column").withColumn("rest", F.least(F.col("n") - F.col("place"), F.col("n_") - F.col("place_"))).where(apart & (F.col("rest") >= needed))
+    if heads:
+        return met.select(*_ordered("set", "set_")).distinct()
+    # Two sets share at most the columns where they met and what is left of both after the last of these.
+    met = met.groupBy(*_ordered("set", "set_")).agg(F.count("*").alias("times"), F.min("rest").alias("rest"), F.max(needed).alias("needed"))
+    return met.where("times - 1 + rest >= needed").select("a", "b")
+
+
 def similar_groups(texts: DataFrame, row_id: str, text: str, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """For each row: its id, `key`, number of n-grams, `root` (a number of its group) and `group`, the least id among all texts linked to it, directly or not.
 
@@ -202,22 +234,14 @@ def similar_groups(texts: DataFrame, row_id: str, text: str, width: int = WIDTH,
     small_batches(texts.sparkSession)
     members = written(memberships(texts, row_id, text, width), "ngram-sets")
     shared = written(shared_columns(leading_columns(texts, text, frequent_ngrams(texts, text, width), width, percent), percent), "shared-ngrams")
-    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    near_hubs = shared.select("set", F.explode("hubs").alias("hub")).select(*ordered("set", "hub")).distinct()
+    near_hubs = shared.select("set", F.explode("hubs").alias("hub")).select(*_ordered("set", "hub")).distinct()
     links = written(linked(near_hubs, texts, text, row_id, members, width, percent), "links-to-hubs")
 
-    roots = components(links)
-    rows = shared.drop("hubs").join(roots, F.col("set") == F.col("node"), "left").select("column", "set", "n", "place", F.coalesce("root", "set").alias("root"))
-    # Most columns lie within one component by now; only the others are looked at again.
-    mixed = rows.groupBy("column").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("column")
-    rows = written(rows.join(mixed, "column", "left_semi"), "mixed-ngrams")
-    rows = rows.join(rows.groupBy("column").agg(F.mode("root").alias("main")), "column")
-    other = rows.where("root != main").select("column", *[F.col(c).alias(f"{c}_") for c in ("set", "n", "place", "root")])
-    fits = F.least(F.col("n") - F.col("place"), F.col("n_") - F.col("place_")) >= _needed(F.col("n"), F.col("n_"), percent)
-    apart = (F.col("root") != F.col("root_")) & ((F.col("root") == F.col("main")) | (F.col("set") < F.col("set_")))
-    across = rows.join(other, "column").where(apart & fits).select(*ordered("set", "set_")).distinct().join(near_hubs, ["a", "b"], "left_anti")
-    more = linked(written(across, "pairs-across"), texts, text, row_id, members, width, percent)
-    links = links.unionByName(written(more, "links-across"))
+    compared = near_hubs
+    for heads in (HEADS, None):
+        pairs = written(pairs_across(shared, components(links), percent, heads).join(compared, ["a", "b"], "left_anti"), "pairs-across")
+        links = links.unionByName(written(linked(pairs, texts, text, row_id, members, width, percent), "links-across"))
+        compared = compared.unionByName(pairs)
 
     roots = components(links)
     grouped = members.join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
