@@ -235,15 +235,16 @@ def similar_groups(texts: DataFrame, row_id: str, text: str, width: int = WIDTH,
     members = written(memberships(texts, row_id, text, width), "ngram-sets")
     shared = written(shared_columns(leading_columns(texts, text, frequent_ngrams(texts, text, width), width, percent), percent), "shared-ngrams")
     near_hubs = shared.select("set", F.explode("hubs").alias("hub")).select(*_ordered("set", "hub")).distinct()
-    links = written(linked(near_hubs, texts, text, row_id, members, width, percent), "links-to-hubs")
+    roots = components(written(linked(near_hubs, texts, text, row_id, members, width, percent), "links-to-hubs"))
 
     compared = near_hubs
     for heads in (HEADS, None):
-        pairs = written(pairs_across(shared, components(links), percent, heads).join(compared, ["a", "b"], "left_anti"), "pairs-across")
-        links = links.unionByName(written(linked(pairs, texts, text, row_id, members, width, percent), "links-across"))
+        pairs = written(pairs_across(shared, roots, percent, heads).join(compared, ["a", "b"], "left_anti"), "pairs-across")
+        across = written(linked(pairs, texts, text, row_id, members, width, percent), "links-across")
+        # Nodes linked to their roots stand for all links so far.
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(across))
         compared = compared.unionByName(pairs)
 
-    roots = components(links)
     grouped = members.join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
     least = grouped.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return grouped.join(least, "root", "left").select("id", "key", "root", F.col("n").cast("long").alias("n"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("group"))
