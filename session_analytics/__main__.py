@@ -1,6 +1,7 @@
 """Run one job over a folder of source tables and write its result.
 
     python -m session_analytics next_day_retention /data/player-events /warehouse/retention
+    python -m session_analytics ingest_offered_batches /data/player-events /tmp/landed --landing /lake/landing
     python -m session_analytics --list
 
 The job's result is written with the chosen format and save mode (Parquet,
@@ -43,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="overwrite", choices=["overwrite", "append", "ignore", "error"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--landing", dest="landing_path", help="landing table to change (ingest jobs; else they work on a copy)")
+    parser.add_argument("--manifest", dest="manifest_path", help="manifest of batch attempts to go on from and add to")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
@@ -54,8 +57,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables and out are required")
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
+    given = {k: v for k, v in vars(args).items() if k.endswith("_path") and v}
+    unknown = given.keys() - inspect.signature(available[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"session_analytics {args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables)
+    result = available[args.job](spark, args.tables, **given)
     write_table(result, Target(path=args.out, fmt=args.format), args.mode)
     return 0
 

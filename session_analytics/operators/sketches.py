@@ -18,6 +18,9 @@ from session_analytics.operators.metrics import with_event_date
 # 3% sketches under-counted small sets (16 sessions estimated as 14). Each
 # group holds a sketch of about 13 KB while aggregating.
 DISTINCT_RSD = 0.01
+# For many small groups: this sketch starts as a list of a few bytes and grows
+# with its values, up to 2**13 buckets (a relative error of about 1%).
+SMALL_SET_LOG_BUCKETS = 13
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -29,10 +32,11 @@ def approx_daily_active_players(events: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-def approx_sessions_per_player_day(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_sessions_per_player_day(events: DataFrame, log_buckets: int = SMALL_SET_LOG_BUCKETS) -> DataFrame:
     """Estimated distinct sessions per player and UTC day."""
+    sketch = F.hll_sketch_agg("session_id", F.lit(log_buckets))
     return with_event_date(events).groupBy("player_id", "event_date").agg(
-        F.approx_count_distinct("session_id", rsd).alias("approx_sessions")
+        F.hll_sketch_estimate(sketch).alias("approx_sessions")
     )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from session_analytics.functions.calendar import utc_date
 from session_analytics.operators import curate as C
-from session_analytics.operators import incremental as INC
 from session_analytics.operators import metrics as M
 from session_analytics.operators import publish as P
 from session_analytics.schema import CURATED_TABLE, DAILY_COLUMNS, DAILY_TABLE, EVENT_COLUMNS, RETENTION_TABLE
@@ -95,14 +94,22 @@ def publish_player_tables(spark: SparkSession, folder: str, root: str | None = N
     return P.publish_player_tables(spark, landed_events(spark, folder), targets)
 
 
+def _published_copy(spark: SparkSession, events: DataFrame) -> tuple[str, str]:
+    """Folders of a daily and a retention table, partitioned by date, built in full from the events."""
+    daily, published = work_path(spark, "published-daily"), work_path(spark, "published-retention")
+    write_partitions(M.retention_table(C.curate(events)), published, "event_date")
+    write_partitions(P.read_published(spark, published).select(*DAILY_COLUMNS), daily, "event_date")
+    return daily, published
+
+
 def backfill_date_range(
     spark: SparkSession, folder: str, first: dt.date | None = None, last: dt.date | None = None
 ) -> DataFrame:
-    """Recompute the retention rows of a date range and replace them in a published table.
+    """Recompute the player-days of a date range and replace them in the published daily and retention tables.
 
     Without explicit dates the range is the data's middle: from a week after
     its first date to a week before its last (the whole span when shorter).
-    The published table is built in full first, then the range is replaced.
+    The published tables are built in full first, then the range is replaced.
     """
     prepare(spark)
     events = landed_events(spark, folder)
@@ -114,24 +121,34 @@ def backfill_date_range(
         first, last = lo + dt.timedelta(days=7), hi - dt.timedelta(days=7)
         if last < first:
             first, last = lo, hi
-    published = work_path(spark, "published-retention")
-    write_partitions(M.retention_table(C.curate(events)), published, "event_date")
-    return P.backfill_dates(spark, events, first, last, published)
+    daily, published = _published_copy(spark, events)
+    return P.backfill_dates(spark, events, first, last, published, daily)
 
 
-def ingest_offered_batches(spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
-    """Apply every offered batch, in id order, to a copy of the landing table; returns the table."""
+def ingest_offered_batches(
+    spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT, landing_path: str | None = None
+) -> DataFrame:
+    """Apply every offered batch, in id order, to the landing table at ``landing_path``; returns the table.
+
+    Without that path the job is a trial run on a copy of the folder's landing table.
+    """
     prepare(spark)
-    landing = landing_copy(spark, folder)
+    landing = landing_path or landing_copy(spark, folder)
     LS.ingest_offered(spark, offered_events(spark, folder), landing, None, batches_per_commit)
     return LS.read_landing(spark, landing)
 
 
-def resume_ingest_after_stop(spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
-    """Restart the ingest: skip batches the manifest marks committed, land the rest in order."""
+def resume_ingest_after_stop(
+    spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT,
+    landing_path: str | None = None, manifest_path: str | None = None,
+) -> DataFrame:
+    """Restart the ingest: skip batches the manifest marks committed, land the rest in order.
+
+    Works on the landing table and manifest at the given paths, or on copies of the folder's own.
+    """
     prepare(spark)
-    landing = landing_copy(spark, folder)
-    manifest_path = _copy(manifest(spark, folder), work_path(spark, "manifest"))
+    landing = landing_path or landing_copy(spark, folder)
+    manifest_path = manifest_path or _copy(manifest(spark, folder), work_path(spark, "manifest"))
     LS.ingest_offered(spark, offered_events(spark, folder), landing, manifest_path, batches_per_commit)
     return LS.read_landing(spark, landing)
 
@@ -151,15 +168,14 @@ def ingest_synthetic_events(
 
 
 def incremental_publish_new_batches(spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
-    """Land the pending batches, then upsert only the affected player-days of the published table."""
+    """Land the pending batches, then upsert only the affected player-days of the published daily and retention tables."""
     prepare(spark)
     landing = landing_copy(spark, folder)
     manifest_path = _copy(manifest(spark, folder), work_path(spark, "manifest"))
-    published = work_path(spark, "published-retention")
-    write_partitions(M.retention_table(C.curate(LS.read_landing(spark, landing))), published, "event_date")
+    daily, published = _published_copy(spark, LS.read_landing(spark, landing))
+    log = _copy(LS.committed_batches(manifest(spark, folder)), work_path(spark, "published-batches"))
 
-    result = LS.ingest_offered(spark, offered_events(spark, folder), landing, manifest_path, batches_per_commit)
-    keys = INC.affected_player_days(result.new_rows)
-    fresh = P.retention_for_days(C.curate(LS.read_landing(spark, landing)), keys)
-    P.upsert_player_days(spark, published, fresh, keys)
+    offered = offered_events(spark, folder)
+    LS.ingest_offered(spark, offered, landing, manifest_path, batches_per_commit)
+    P.publish_landed_batches(spark, offered, landing, manifest_path, daily, published, log)
     return P.read_published(spark, published)

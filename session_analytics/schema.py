@@ -95,3 +95,4 @@ RETENTION_SCHEMA = T.StructType(
         T.StructField("returned_next_day", T.BooleanType()),
     ]
 )
+DAILY_SCHEMA = T.StructType([RETENTION_SCHEMA[c] for c in DAILY_COLUMNS])
