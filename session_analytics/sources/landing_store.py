@@ -169,12 +169,17 @@ def append_new_in_chunks(
     The rows to add are computed once (anti join on the key column, first row
     per new id by chunk then payload) and staged partitioned by chunk; each
     commit then appends one staged chunk. Returns (chunk, rows offered, rows
-    inserted) per chunk, counted before the writes.
+    inserted) per chunk, counted before the writes. Unknown columns and nulls
+    are refused with a ``ValueError`` before anything lands.
     """
+    unknown = set(rows.columns) - {*EVENT_COLUMNS, chunk_column}
+    if unknown:
+        raise ValueError(f"columns unknown to the landing table: {', '.join(sorted(unknown))}")
     ensure_landing_table(spark, landing_path)
     landed = read_landing(spark, landing_path)
     payload = [c for c in EVENT_COLUMNS if c != KEY]
-    offered = rows.groupBy(chunk_column).agg(F.count(F.lit(1)).alias("offered_rows"))
+    complete = F.count_if(~F.array_contains(F.array(*[F.col(c).isNull() for c in EVENT_COLUMNS]), True))
+    offered = rows.groupBy(chunk_column).agg(F.count(F.lit(1)).alias("offered_rows"), complete.alias("complete_rows"))
     fresh = rows.join(landed.select(KEY), KEY, "left_anti")
     first = fresh.groupBy(KEY).agg(F.min(F.struct(chunk_column, *payload)).alias("w"))
     new_rows = first.select(KEY, "w.*").select(*EVENT_COLUMNS, chunk_column)
@@ -182,10 +187,10 @@ def append_new_in_chunks(
     new_rows.write.mode("errorifexists").partitionBy(chunk_column).parquet(f"{stage}/rows")
     staged = spark.read.schema(new_rows.schema).parquet(f"{stage}/rows")
     counts = offered.join(staged.groupBy(chunk_column).agg(F.count(F.lit(1)).alias("inserted_rows")), chunk_column, "left")
-    report = [
-        (int(r[chunk_column]), int(r["offered_rows"]), int(r["inserted_rows"] or 0))
-        for r in counts.orderBy(chunk_column).collect()
-    ]
+    counts = counts.orderBy(chunk_column).collect()
+    if any(r["complete_rows"] < r["offered_rows"] for r in counts):
+        raise ValueError("rows to append hold nulls, which the landing table does not take")
+    report = [(int(r[chunk_column]), int(r["offered_rows"]), int(r["inserted_rows"] or 0)) for r in counts]
     for chunk, _, inserted in report:
         if inserted:
             staged.where(F.col(chunk_column) == chunk).select(*EVENT_COLUMNS).write.mode("append").parquet(landing_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from session_analytics.sources import landing_store as LS
@@ -52,3 +53,15 @@ def test_rerun_inserts_nothing(spark, scratch):
     second = ingest_synthetic(spark, path, 3, 2, 5, seed=4, anchor=ANCHOR, rows_per_commit=7)
     assert sum(i for _, i in second) == 0
     assert LS.read_landing(spark, path).count() == 30
+
+
+def test_append_refuses_nulls_and_unknown_columns(spark, scratch):
+    from session_analytics.sources.landing_store import append_new_in_chunks, read_landing
+    from tests.rows import one_player_two_days
+
+    rows = one_player_two_days(spark).withColumn("chunk", F.lit(0))
+    for bad in (rows.withColumn("game_id", F.lit(None).cast("string")), rows.withColumn("colour", F.lit("red"))):
+        with pytest.raises(ValueError):
+            append_new_in_chunks(spark, bad, "chunk", f"{scratch}/landing")
+    assert append_new_in_chunks(spark, rows, "chunk", f"{scratch}/landing") == [(0, 3, 3)]
+    assert read_landing(spark, f"{scratch}/landing").count() == 3
