@@ -2,8 +2,9 @@
 
 Strong patterns stand alone. A credential often comes in parts: an identifier, a secret
 and an endpoint. A weak candidate for one part counts only if complementary parts lie
-within `REACH` code points of it. That interval join is a window over the parts of each
-text, in order of position, so no pairs are built.
+within `REACH` code points of it, from the end of one to the start of the other. That
+interval join is a window over the parts of each text, in order of position, so no pairs
+are built.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ STRONG = {
 # Weak kinds in the same form.
 WEAK = {
     "account": (r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)""", 1, 3),
-    "opaque": (r"(?<![A-Za-z0-9+/=])((?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=])", 1, 40),
+    "opaque": (r"(?<![A-Za-z0-9+/])((?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=])", 1, 40),
     "endpoint": (r"""((?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+)""", 1, 10),
 }
 KINDS = [*STRONG, *WEAK]
@@ -59,15 +60,25 @@ def secret_spans(texts: DataFrame, row_id: str, text: str, reach: int = REACH) -
         .where((F.col("size") > 0) & (F.col("counted") >= least[F.col("kind")]))
         .select("key", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
     )
-    near = Window.partitionBy("key").orderBy("start").rangeBetween(-reach, reach)
-    has = lambda kinds: F.max(F.col("kind").isin(kinds)).over(near)
+    before = Window.partitionBy("key").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy("key").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # An opaque value given as an account is the identifier itself, not a secret beside it.
+    named = (F.col("kind") == "opaque") & F.coalesce(F.max(F.when(F.col("kind") == "account", F.col("end"))).over(before) > F.col("start"), F.lit(False))
+    role = F.when(F.col("kind").isin(IDENTIFIERS) | named, "identifier").when(F.col("kind").isin(SECRETS), "secret").otherwise("endpoint")
+
+    def near(role: str) -> Column:
+        last = F.max(F.when(F.col("role") == role, F.col("end"))).over(before)
+        following = F.min(F.when(F.col("role") == role, F.col("start"))).over(after)
+        return (F.col("start") - last <= reach) | (following - F.col("end") <= reach)
+
     linked = (
-        parts.withColumn("with_identifier", has(IDENTIFIERS))
-        .withColumn("with_secret", has(SECRETS))
+        parts.withColumn("role", role)
+        .withColumn("with_identifier", near("identifier"))
+        .withColumn("with_secret", near("secret"))
         .where(
             F.col("kind").isin(list(STRONG))
-            | F.when(F.col("kind").isin(IDENTIFIERS), F.col("with_secret"))
-            .when(F.col("kind").isin(SECRETS), F.col("with_identifier"))
+            | F.when(F.col("role") == "identifier", F.col("with_secret"))
+            .when(F.col("role") == "secret", F.col("with_identifier"))
             .otherwise(F.col("with_identifier") & F.col("with_secret"))
         )
     )
