@@ -19,6 +19,7 @@ RAREST = 2
 SLOP = 8
 NEAR_TERMS = 3
 
+_ITEM = "struct<id: string, content: bigint>"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -28,9 +29,13 @@ def words(text: Column) -> Column:
 
 
 def phrases(items: DataFrame, item_id: str, text: str, window: int = WINDOW) -> DataFrame:
-    """Benchmark items as word arrays with their window width; items without words are left out."""
-    said = words(F.translate(text, _UPPER, _LOWER))
-    out = items.select(F.col(item_id).cast("string").alias("item"), said.alias("words")).where(F.size("words") > 0).distinct()
+    """Benchmark items as word arrays with their window width; items without words are left out.
+
+    `item` is never null: it holds the item's id or, where there is none, a hash of its words.
+    """
+    said = items.select(F.col(item_id).cast("string").alias("id"), words(F.translate(text, _UPPER, _LOWER)).alias("words"))
+    item = F.struct("id", F.when(F.col("id").isNull(), F.xxhash64("words")).alias("content"))
+    out = said.where(F.size("words") > 0).select(item.alias("item"), "words").distinct()
     return out.withColumn("width", F.least(F.lit(window), F.size("words")))
 
 
@@ -89,7 +94,7 @@ def occurrences(texts: DataFrame, items: DataFrame, row_id: str, text: str) -> D
         F.array_sort(F.array_distinct(F.transform("found", lambda m: m["item"]))).alias("items"),
     )
     none = lambda kind: F.expr(f"cast(array() as array<{kind}>)")
-    return exact.join(near, "key", "full").select("key", *[F.coalesce(c, none(k)).alias(c) for c, k in (("hits", "int"), ("items", "string"), ("near_items", "string"))])
+    return exact.join(near, "key", "full").select("key", *[F.coalesce(c, none(k)).alias(c) for c, k in (("hits", "int"), ("items", _ITEM), ("near_items", _ITEM))])
 
 
 def report(texts: DataFrame, benchmark: DataFrame, row_id: str, text: str, item_id: str, item_text: str) -> DataFrame:
@@ -108,7 +113,7 @@ def report(texts: DataFrame, benchmark: DataFrame, row_id: str, text: str, item_
         "n_words",
         count("hits").alias("n_hit"),
         count("items").alias("n_items"),
-        F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
+        F.sha2(F.coalesce(F.array_join("items.id", ","), F.lit("")), 256).alias("items_sha256"),
         ((count("hits") > 0) & (20 * count("hits") >= F.col("n_words"))).alias("contaminated"),
         count("near_items").alias("n_near_items"),
     )
