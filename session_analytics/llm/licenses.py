@@ -4,7 +4,8 @@ A rule is a regular expression with a label, a priority and keywords; it runs on
 on texts that hold its keywords. Where detections overlap, one that lies inside a
 detection of higher priority (or inside a longer one of its own priority) is dropped.
 Exact phrases are never dropped. Rules for the many ways to name a license are made
-from one list of licenses and one list of sentence forms.
+from one list of licenses and one list of sentence forms; standard notices and license
+texts, which often name no license, have signatures of their own.
 """
 
 from __future__ import annotations
@@ -89,7 +90,42 @@ FORMS = [
     ("available under the? terms? of? the?", "license?", 80, 0.9),
     ("subject to the? terms of the?", "license?", 70, 0.85),
     ("", "license", 50, 0.7),
+    ("", "", 50, 0.7),
 ]
+# Names clear enough to stand alone, as in a heading; "MIT" or "GPL 3.0" need words around them.
+_FULL_NAME = re.compile(r"\b(?:licen[cs]e|clause|creative commons)\b")
+
+_PUBLISHED = "as published by the free software foundation either?"
+_GRANT = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the? software? to deal"
+_RIGHTS = "in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so"
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+_ENDORSE = "used to endorse or promote products derived from this software"
+_USE = "permission to use copy modify and or? distribute this software for any purpose with or without fee is hereby granted"
+# Wording of standard notices and license texts; "..." stands for up to `SKIPPED` words. Of equal spans the first counts.
+SIGNATURES = [
+    ("agpl-3", f"gnu? affero general public license {_PUBLISHED} version 3"),
+    ("lgpl-3", f"gnu? lesser general public license {_PUBLISHED} version 3"),
+    ("lgpl-2", f"gnu? lesser general public license {_PUBLISHED} version 2"),
+    ("lgpl-2", f"gnu? library general public license {_PUBLISHED} version 2"),
+    ("gpl-3", f"gnu? general public license {_PUBLISHED} version 3"),
+    ("gpl-2", f"gnu? general public license {_PUBLISHED} version 2"),
+    ("gfdl-1", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mit-0", f"{_GRANT} {_RIGHTS} the software is provided as is"),
+    ("mit", f"{_GRANT} in the software without restriction"),
+    ("ncsa", f"{_GRANT} with the software without restriction"),
+    ("boost-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("bsd-4", f"{_BSD} ... all advertising materials mentioning features or use of this software must display ... {_ENDORSE}"),
+    ("bsd-3", f"{_BSD} ... neither the name ... {_ENDORSE}"),
+    ("bsd-3", f"{_BSD} ... the name ... may not be {_ENDORSE}"),
+    ("bsd-2", _BSD),
+    ("isc", f"{_USE} provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", f"{_USE} the software is provided as is"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+]
+SKIPPED = 150
 
 
 @dataclass(frozen=True)
@@ -105,30 +141,41 @@ class Rule:
 
 
 def rule(label: str, phrase: str, priority: int, certainty: float, exact: bool = False) -> Rule:
-    """A rule for consecutive whole words; a word with "?" may be left out."""
+    """A rule for consecutive whole words; a word with "?" may be left out, and "..." skips some."""
     words = phrase.split()
     last = max(k for k, w in enumerate(words) if w[-1] != "?")
     parts = [b"(?:" + w[:-1].encode() + GAP + b")?" if w[-1] == "?" else w.encode() + GAP for w in words[:last]]
+    parts = [b"(?:" + WORD + b"+" + GAP + b"){0,%d}?" % SKIPPED if w == "..." else part for w, part in zip(words, parts)]
     parts += [words[last].encode(), *(b"(?:" + GAP + w[:-1].encode() + b")?" for w in words[last + 1 :])]
     if words[0][-1] != "?":  # literal text in front of the look-behind lets the regex engine skip ahead fast
         first = words[0].encode()
         parts[0] = first + b"(?<!" + WORD + first + b")" + parts[0][len(first) :]
-    needed = tuple(sorted({w.encode() for w in words if w[-1] != "?"}, key=len, reverse=True)[:2])
+    else:
+        parts[0] = b"(?<!" + WORD + b")" + parts[0]
+    needed = tuple(sorted({w.encode() for w in words if w[-1] != "?" and w != "..."}, key=len, reverse=True)[:2])
     return Rule(label, re.compile(b"".join(parts) + b"(?!" + WORD + b")"), needed, priority, certainty, exact)
 
 
+def spellings(name: str) -> list[str]:
+    """The name with its version written as "version 3" or "3", "v3" and "v. 3"."""
+    return [name, name.replace("version? ", "v"), name.replace("version?", "v")] if "version?" in name else [name]
+
+
 @lru_cache(maxsize=1)
 def rules() -> tuple[Rule, ...]:
     """All rules, highest priority first."""
     exact = [rule(label, phrase, 100, 1.0, exact=True) for phrase, label in PHRASES.items()]
+    signed = [rule(label, phrase, 85, 0.95) for label, phrase in SIGNATURES]
     made = [
         rule(label, f"{before} {name} {after}", priority, certainty)
         for before, after, priority, certainty in FORMS
         for label, names in LICENSES.items()
-        for name in names
+        for given in names
+        for name in spellings(given)
         if not (after == "license" and name.split()[-1] in ("license", "licence"))
+        and (before or after or _FULL_NAME.search(name))
     ]
-    return tuple(exact + made)
+    return tuple(sorted(exact + signed + made, key=lambda r: -r.priority))
 
 
 def unsuppressed(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
