@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from session_analytics.llm.keys import broadcast_if_small, stored
 
 LONGEST_REPEAT = 8
-# A slot with one text on at least this many pages of a host belongs to the template.
+# A slot with one text on at least this many different pages of a host belongs to the template.
 CONSTANT_PAGES = 10
 
 # Elements that start a new block of text; all others but sections are part of the line.
@@ -34,8 +35,9 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _SPACE = re.compile(r"[\s ]+")
 
 _AROUND_TAGS = {"head", "nav", "footer", "aside", "form", "dialog"}
+# Names such as "has-sidebar" or "layout--sidebar" say what a container holds, not what it is.
 _AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|"
+    r"(?:^|\s)(?!(?:\S*[_-])?(?:has|have|with|without|no)[_-])(?:\S*[_-])?(?<!--)(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|"
     r"popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
@@ -123,6 +125,7 @@ def folded_optional(tokens: list[str]) -> list[str]:
     return out
 
 
+@lru_cache(maxsize=1 << 14)
 def around(slot: str) -> bool:
     """Whether the sections of a slot say that it surrounds the main text."""
     inside = False
@@ -134,22 +137,28 @@ def around(slot: str) -> bool:
     return slot.endswith("/title")
 
 
-def main_slots(slots: list[dict]) -> list[str]:
-    """Slots of a wrapper that hold main text: those in an article if there is one, else all that vary and aren't mostly links."""
-    open_ = [s for s in slots if not around(s["slot"])]
+def main_slots(page: set[str], varied: frozenset[str]) -> set[str]:
+    """Slots of a page that hold main text: those in an article if it has one, else those that vary on its host."""
+    open_ = {s for s in page if not around(s)}
     for tag in ("article", "main"):
-        if held := [s["slot"] for s in open_ if re.search(rf"(?:^|/){tag}(?:[./]|$)", s["slot"])]:
+        if held := {s for s in open_ if re.search(rf"(?:^|/){tag}(?:[./]|$)", s)}:
             return held
-    return [s["slot"] for s in open_ if not s["constant"] and 2 * s["linked"] <= s["chars"]]
+    return open_ & varied
+
+
+def described(held: list[tuple[str, str, int]]) -> list[dict]:
+    """Each block's slot with a hash and the sizes of its text, and whether the slot is the first of its kind on the page."""
+    seen: set[str] = set()
+    return [{"slot": s, "text": hash_of(t), "chars": len(t), "linked": n, "first": not (s in seen or seen.add(s))} for s, t, n in held]
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, main) from rows of (host, html): the expression as tokens, and its slots of main text."""
-    kind = pa.list_(pa.struct([("slot", pa.string()), ("text", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())]))
+    """(host, wrapper, varied) from rows of (host, html): the expression as tokens, and its slots that vary and aren't mostly links."""
+    kind = pa.list_(pa.struct([("slot", pa.string()), ("text", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64()), ("first", pa.bool_())]))
 
-    @F.arrow_udf("array<struct<slot string, text long, chars long, linked long>>")
+    @F.arrow_udf("array<struct<slot string, text long, chars long, linked long, first boolean>>")
     def slots(column: pa.Array) -> pa.Array:
-        return pa.array([[{"slot": s, "text": hash_of(t), "chars": len(t), "linked": n} for s, t, n in blocks(p.as_py() or "")] for p in column], kind)
+        return pa.array([described(blocks(p.as_py() or "")) for p in column], kind)
 
     @F.arrow_udf("array<string>")
     def fold(column: pa.Array) -> pa.Array:
@@ -168,10 +177,12 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"host": pa.array([host], pa.string()), "wrapper": pa.array([wrapper], pa.list_(pa.string()))})
 
     wrappers = shapes.groupBy("host").applyInArrow(lambda t: pa.Table.from_batches(infer(t.sort_by([("n", "descending")]).to_batches())), "host string, wrapper array<string>")
+    # Copies of a page say nothing about its template, nor do repeats within a page.
+    pages_apart = read.withColumn("page", F.xxhash64("slots")).dropDuplicates(["host", "page"])
     facts = (
-        read.select("host", F.explode("slots").alias("s"))
+        pages_apart.select("host", F.explode("slots").alias("s"))
         .groupBy("host", "s.slot")
-        .agg(F.count("*").alias("n"), F.min("s.text").alias("low"), F.max("s.text").alias("high"), F.sum("s.chars").alias("chars"), F.sum("s.linked").alias("linked"))
+        .agg(F.count_if("s.first").alias("n"), F.min("s.text").alias("low"), F.max("s.text").alias("high"), F.sum("s.chars").alias("chars"), F.sum("s.linked").alias("linked"))
         .select("host", F.struct("slot", "chars", "linked", ((F.col("low") == F.col("high")) & (F.col("n") >= CONSTANT_PAGES)).alias("constant")).alias("fact"))
         .groupBy(F.col("host").alias("of"))
         .agg(F.collect_list("fact").alias("facts"))
@@ -180,9 +191,9 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     @F.arrow_udf("array<string>")
     def choose(wrapper: pa.Array, facts: pa.Array) -> pa.Array:
         held = [{t.rstrip("+?") for t in w} for w in wrapper.to_pylist()]
-        return pa.array([main_slots([f for f in fs if f["slot"] in w]) for w, fs in zip(held, facts.to_pylist())], pa.list_(pa.string()))
+        return pa.array([[f["slot"] for f in fs if f["slot"] in w and not f["constant"] and 2 * f["linked"] <= f["chars"]] for w, fs in zip(held, facts.to_pylist())], pa.list_(pa.string()))
 
-    return wrappers.join(facts, F.col("host") == F.col("of")).select("host", "wrapper", choose("wrapper", "facts").alias("main"))
+    return wrappers.join(facts, F.col("host") == F.col("of")).select("host", "wrapper", choose("wrapper", "facts").alias("varied"))
 
 
 def hash_of(text: str) -> int:
@@ -197,17 +208,18 @@ def main_text(pages: DataFrame, url: str, page: str) -> DataFrame:
     in their address share a wrapper.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]*)", 1)), F.lit(""))
-    wrappers = broadcast_if_small(stored(host_wrappers(pages.select(host.alias("host"), F.col(page).alias("html"))).select(F.col("host").alias("of"), "main")))
+    wrappers = broadcast_if_small(stored(host_wrappers(pages.select(host.alias("host"), F.col(page).alias("html"))).select(F.col("host").alias("of"), "varied")))
 
     @F.arrow_udf("string")
-    def extract(column: pa.Array, main: pa.Array) -> pa.Array:
+    def extract(column: pa.Array, varied: pa.Array) -> pa.Array:
         out, known = [], {}
-        for text, slots in zip(column, main):
+        for text, slots in zip(column, varied):
             names = tuple(slots.as_py() or ())
-            keep = known.setdefault(names, frozenset(names))
-            out.append("\n".join(t for slot, t, _ in blocks(text.as_py() or "") if slot in keep))
+            held = blocks(text.as_py() or "")
+            keep = main_slots({slot for slot, _, _ in held}, known.setdefault(names, frozenset(names)))
+            out.append("\n".join(t for slot, t, _ in held if slot in keep))
         return pa.array(out, pa.string())
 
     whole = F.struct(*[F.col(c) for c in pages.columns])
     rows = pages.select(host.alias("host"), F.col(page).alias("html"), whole.alias("row")).join(wrappers, F.col("host") == F.col("of"), "left")
-    return rows.select("row", extract("html", "main").alias("main_text")).select("row.*", "main_text")
+    return rows.select("row", extract("html", "varied").alias("main_text")).select("row.*", "main_text")
