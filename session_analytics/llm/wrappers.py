@@ -3,8 +3,9 @@
 A page is a stream of tokens: sections opened and closed, and text slots. Repeats fold
 into groups. The streams of a host are aligned one after the other into a union-free
 regular expression, its wrapper: tokens that some pages lack become optional, repeated
-ones groups, and texts that differ slots. A wrapper's slots are then told apart: main
-text, or what surrounds it. Pages are read through the wrapper of their host.
+ones groups, and texts that differ slots. The wrapper describes the host; it doesn't decide
+what is main text. That follows from the sections around a slot and, on pages without an
+article, from whether the slot's text varies on the host.
 """
 
 from __future__ import annotations
