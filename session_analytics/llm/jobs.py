@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from session_analytics.llm import bpe, chat, contamination, jaccard, language, licenses, neighbours, secrets, warc, wrappers
-from session_analytics.llm.keys import row_key
+from session_analytics.llm import bpe, chat, contamination, jaccard, language, licenses, minhash, neighbours, secrets, vector_codes, warc, wrappers
+from session_analytics.llm.keys import row_key, written
 from session_analytics.session import work_path
 from session_analytics.sources.tables import read_table
 
@@ -117,3 +117,18 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, without what surrounds it."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return wrappers.main_text(pages, "url", "html").select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every embedding, with its error and that of all embeddings of its label."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit(rows, "vec_id", "embedding")
+    codes = written(vector_codes.encoded(rows, "embedding", books).drop("embedding"), "vector-codes")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are near copies of each other, and which one of each group to keep."""
+    groups = minhash.near_copies(read_table(spark, folder, "documents"), "doc_id", "text")
+    return groups.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("group").alias("component_id"), F.col("id").eqNullSafe(F.col("group")).alias("kept"))

@@ -79,7 +79,7 @@ def _ngram_hashes(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.nd
     for k in range(width):
         inside = k < length
         out = np.where(inside, out * _STEP + words[np.minimum(starts + k, len(words) - 1)], out)
-    return row_of[starts], mixed(out + length.astype(np.uint64)) >> np.uint64(64 - HASH_BITS)
+    return row_of[starts], mixed(out + length.astype(np.uint64))
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -102,6 +102,7 @@ def ngram_sets(texts: pa.Array, width: int, frequent: tuple[np.ndarray, np.ndarr
     """
     for at, data, ends in _slices(texts):
         rows, columns = _ngram_hashes(data, ends, width)
+        columns = columns >> np.uint64(64 - HASH_BITS)
         if frequent is not None and len(frequent[0]):
             known, levels = frequent
             counted = columns >> COUNTED_SHIFT
@@ -113,6 +114,17 @@ def ngram_sets(texts: pa.Array, width: int, frequent: tuple[np.ndarray, np.ndarr
         yield at, np.concatenate(([0], np.cumsum(counts))), keys & np.uint64((1 << (HASH_BITS + 5)) - 1)
 
 
+def hash_sets(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bounds, hashes) of each run of texts: row i's n-grams are hashes[bounds[i]:bounds[i + 1]], distinct and ascending, in 64 bits."""
+    for _, data, ends in _slices(texts):
+        rows, hashes = _ngram_hashes(data, ends, width)
+        order = np.argsort(hashes)
+        order = order[np.argsort(rows[order].astype(np.uint16), kind="stable")]
+        rows, hashes = rows[order], hashes[order]
+        new = np.concatenate(([True], (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])))[: len(rows)]
+        yield np.concatenate(([0], np.cumsum(np.bincount(rows[new], minlength=len(ends))))), hashes[new]
+
+
 def fingerprints(bounds: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """A 64-bit number for each set, equal for equal sets whatever their levels; 0 for the empty set."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed((columns & HASH_MASK) + np.uint64(1)), dtype=np.uint64)))
