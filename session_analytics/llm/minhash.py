@@ -7,7 +7,7 @@ and once every place has a rank below the next step, the remaining steps can cha
 
 Signatures are cut into bands. Texts that agree in a band share a bucket. To compare everything in
 a bucket would take the square of its size, so texts first meet a few chosen ones of their buckets.
-Whatever still stands apart after that is compared in full.
+Where a bucket's texts still stand apart after that, they are compared in full, block by block.
 """
 
 from __future__ import annotations
@@ -23,14 +23,17 @@ from session_analytics.llm.shingles import hash_sets, mixed
 
 WIDTH = 5
 PERCENT = 85
-# Linked texts (at 85 %) agree in fewer than SHARED of these bands once in 100,000 pairs.
+# Texts linked at 85 % agree in none of these bands once in 2 million pairs.
 BANDS = 20
 BAND_PLACES = 4
-SHARED = 2
 # Times that texts meet chosen ones of their buckets, and how many of these each text is compared with.
 TURNS = 2
 CHOSEN = 4
 _AT_ONCE = 1 << 16
+# Sets, and n-grams of all of them, that are compared at once; and columns of their matrix.
+_CELL_SETS = 1024
+_CELL_NGRAMS = 1 << 20
+_COLUMNS = 4096
 _RANK = np.uint64(56)
 _STEP = 0x9E3779B97F4A7C15
 
@@ -99,22 +102,8 @@ def _apart(pairs: DataFrame, one: str, other: str, roots: DataFrame) -> DataFram
     return joined.where(F.coalesce(f"root_{one}", one) != F.coalesce(f"root_{other}", other)).select(*pairs.columns)
 
 
-def _remaining(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs (a, b) of different groups that agree in `SHARED` bands. Texts of a bucket's main group don't meet each other."""
-    rows = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed_ = rows.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main")).where("low != high")
-    rows = written(rows.join(mixed_.select("band", "bucket", "main"), ["band", "bucket"]), "mixed-buckets")
-    other = rows.where("root != main").select("band", "bucket", F.col("node").alias("node_"), F.col("root").alias("root_"))
-    met = rows.join(other, ["band", "bucket"]).where("root != root_ and (root = main or node < node_)")
-    return met.groupBy(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")).count().where(F.col("count") >= SHARED).select("a", "b")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, row_id: str, text: str, width: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose full n-gram sets reach the threshold. Only texts in question are read again, one for each set."""
-    sized = lambda side: sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"))
-    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    pairs = written(pairs.join(sized("a"), "a").join(sized("b"), "b").where(fits), "pairs-to-confirm")
-    wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "key")
+def _candidates(entries: DataFrame, sets: DataFrame, texts: DataFrame, row_id: str, text: str, width: int) -> DataFrame:
+    """(node, ngrams) for every set that shares a bucket. Only these texts are read again, one for each set."""
 
     @F.arrow_udf("array<long>")
     def ngrams(column: pa.Array) -> pa.Array:
@@ -122,12 +111,82 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, row_id: str,
         sizes, hashes = (np.concatenate(x) for x in zip(*runs)) if runs else (np.empty(0, np.int64), np.empty(0, np.uint64))
         return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(hashes.view(np.int64)))
 
-    found = texts.select(row_key(row_id, text).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(written(wanted, "sets-to-confirm")), "key")
-    found = found.select("node", ngrams("text").alias("ngrams"))
-    side = lambda name: found.select(F.col("node").alias(name), F.col("ngrams").alias(f"of_{name}"))
+    wanted = written(sets.join(entries.select("node").distinct(), "node").select("node", "key"), "sets-in-buckets")
+    found = texts.select(row_key(row_id, text).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(wanted), "key")
+    return written(found.select("node", ngrams("text").alias("ngrams")), "ngrams").dropDuplicates(["node"])
+
+
+def _may_link(percent: int, one: str = "", other: str = "_") -> Column:
+    """Whether two sets can reach the threshold, by their sizes `n` and the numbers of n-grams that only they have, `own`."""
+    n, own = ([F.col(f"{c}{side}") for side in (one, other)] for c in ("n", "own"))
+    most = F.least(n[0] - own[0], n[1] - own[1])
+    return 100 * most >= percent * (n[0] + n[1] - most)
+
+
+def _links_in_cells(percent: int):
+    """Compares all sets of a cell at once: the product of their set by n-gram matrix with itself counts what they share."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cell")
+        cell, node, root = (table[c].to_numpy() for c in ("cell", "node", "root"))
+        lists = table["ngrams"].combine_chunks()
+        ends, values = np.asarray(lists.offsets), lists.values.to_numpy()
+        starts = np.append(np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1]))), len(cell))
+        found = [np.empty((0, 2), np.int64)]
+        for first, stop in zip(starts, starts[1:]):
+            n = np.diff(ends[first : stop + 1])
+            _, column, times = np.unique(values[ends[first] : ends[stop]], return_inverse=True, return_counts=True)
+            row = np.repeat(np.arange(stop - first), n)[times[column] > 1]
+            column = (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+            common = np.zeros((stop - first,) * 2, np.float64)
+            order = np.argsort(column, kind="stable")
+            row, column = row[order], column[order]
+            for low in range(0, int((times > 1).sum()), _COLUMNS):
+                at = slice(*np.searchsorted(column, (low, low + _COLUMNS)))
+                has = np.zeros((stop - first, min(_COLUMNS, int((times > 1).sum()) - low)), np.float32)
+                has[row[at], column[at] - low] = 1
+                common += has @ has.T
+            linked = np.triu(100 * common >= percent * (n[:, None] + n - common), 1)
+            one, other = np.nonzero(linked & (root[first:stop, None] != root[first:stop]))
+            found.append(np.column_stack((node[first + one], node[first + other])))
+        return pa.table(dict(zip("ab", np.concatenate(found).T)))
+
+    return compare
+
+
+def _remaining_links(entries: DataFrame, roots: DataFrame, ngrams: DataFrame, percent: int) -> DataFrame:
+    """All links (a, b) between different groups in one bucket. Large buckets are cut into squares, and no pairs are made but links."""
+    rows = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    buckets = rows.groupBy("band", "bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.bit_xor(F.xxhash64("node")).alias("members"), F.count("*").alias("count"), F.sum("n").alias("ngrams")
+    )
+    # Near copies share many buckets; those with the same members are compared once.
+    buckets = buckets.where("low != high").groupBy("members", "count", "ngrams").agg(F.min(F.struct("band", "bucket")).alias("b"))
+    slices = F.ceil(F.greatest(F.col("count") / _CELL_SETS, F.col("ngrams") / _CELL_NGRAMS)).alias("slices")
+    buckets = written(buckets.select("b.*", slices, "ngrams"), "mixed-buckets")
+    packs = max(1, (buckets.agg(F.sum("ngrams")).first()[0] or 0) // _CELL_NGRAMS)
+    rows = rows.join(buckets.drop("ngrams"), ["band", "bucket"]).withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
+    rows = rows.withColumn("turn", F.explode(F.expr("sequence(0, slices - 1)")))
+    rows = rows.select("node", "root", F.xxhash64("band", "bucket", F.least("slice", "turn"), F.greatest("slice", "turn")).alias("cell"))
+    rows = rows.join(ngrams, "node").withColumn("pack", F.pmod("cell", F.lit(packs)))
+    return rows.groupBy("pack").applyInArrow(_links_in_cells(percent), "a long, b long")
+
+
+def _may_link(percent: int, one: str, other: str) -> Column:
+    """Whether two sets can reach the threshold, by their sizes `n` and the numbers of n-grams that only they have, `own`."""
+    n, own = ([F.col(f"{c}{side}") for side in (one, other)] for c in ("n", "own"))
+    most = F.least(n[0] - own[0], n[1] - own[1])
+    return 100 * most >= percent * (n[0] + n[1] - most)
+
+
+def _confirmed(pairs: DataFrame, sizes: DataFrame, ngrams: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose full n-gram sets reach the threshold."""
+    sized = lambda side: sizes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("own").alias(f"own_{side}"))
+    pairs = written(pairs.join(sized("a"), "a").join(sized("b"), "b").where(_may_link(percent, "_a", "_b")), "pairs-to-confirm")
+    side = lambda name: ngrams.select(F.col("node").alias(name), F.col("ngrams").alias(f"of_{name}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     linked = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
-    return linked.select("a", "b").distinct()
+    return linked.select("a", "b")
 
 
 def forest(links: DataFrame) -> DataFrame:
@@ -170,10 +229,18 @@ def near_copies(texts: DataFrame, row_id: str, text: str, width: int = WIDTH, pe
     common = entries.groupBy("band", "bucket").count().where(F.col("count") > 1).select("band", "bucket")
     entries = written(entries.join(common, ["band", "bucket"], "left_semi"), "common-buckets")
 
+    # Copies with many changes of their own link with nothing. In a large family of them, that saves comparing all pairs.
+    ngrams = _candidates(entries, sets, texts, row_id, text, width)
+    own = ngrams.select("node", F.explode("ngrams").alias("ngram")).groupBy("ngram").agg(F.min("node").alias("node"), F.count("*").alias("times"))
+    own = own.where("times = 1").groupBy("node").agg(F.count("*").alias("own"))
+    sizes = sets.join(entries.select("node").distinct(), "node").join(own, "node", "left").select("node", "n", F.coalesce("own", F.lit(0)).alias("own"))
+    sizes = written(sizes.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")), "sizes")
+    entries = written(entries.join(sizes, "node"), "entries")
+
     roots, links = None, None
     for turn in range(TURNS + 1):
-        pairs = _chosen(entries, roots, turn) if turn < TURNS else _remaining(entries, roots)
-        found = written(forest(_confirmed(pairs, sets, texts, row_id, text, width, percent)), "links")
+        found = _confirmed(_chosen(entries, roots, turn), sizes, ngrams, percent) if turn < TURNS else _remaining_links(entries, roots, ngrams, percent)
+        found = written(forest(found), "links")
         links = found if links is None else links.unionByName(found)
         roots = components(links)
 
