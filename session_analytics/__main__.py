@@ -17,10 +17,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from session_analytics.plans import learning, offered, publishing, reports
+from session_analytics.plans import corrections, learning, offered, publishing, reports
 from session_analytics.sources.warehouse import Target, write_table
 
-MODULES = [reports, offered, publishing, learning]
+MODULES = [reports, offered, publishing, corrections, learning]
 
 
 def jobs() -> dict:

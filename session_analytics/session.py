@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days and adaptive execution (runtime
 # partition coalescing, skew-join splitting and size-checked broadcast).
@@ -45,6 +45,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/session_analytics/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """The rows computed once and kept in the shared work folder, for steps that read them several times."""
+    path = work_path(rows.sparkSession, name)
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD/Dataset checkpoints at the shared folder when only the setting is present."""
     if spark.sparkContext.getCheckpointDir() is None:

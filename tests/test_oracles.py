@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from session_analytics.plans import offered, publishing, reports
+from session_analytics.plans import corrections, offered, publishing, reports
 from tests.oracle import assert_matches, oracle_names, oracle_text
 
-JOB_MODULES = [reports, offered, publishing]
+JOB_MODULES = [reports, offered, publishing, corrections]
 
 
 def job(name: str):
