@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from session_analytics.operators import audit as AU
 from session_analytics.operators import curate as C
 from session_analytics.operators import incremental as INC
 from session_analytics.operators import landing as L
@@ -128,3 +129,8 @@ def flipped_retention_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Player-days whose next-day flag turns true once the pending batches land."""
     new_rows, landed = pending_rows_to_land(spark, folder)
     return INC.flipped_retention_flags(new_rows, landed)
+
+
+def landing_table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed events that disagree with the committed batches: missing, unexplained or altered."""
+    return AU.landing_table_audit(_offered(spark, folder), manifest(spark, folder), landed_events(spark, folder))

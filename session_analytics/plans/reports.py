@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from session_analytics.operators import accounts as ACC
 from session_analytics.operators import activity as AC
 from session_analytics.operators import curate as C
 from session_analytics.operators import duplicates as D
 from session_analytics.operators import metrics as M
+from session_analytics.operators import peaks as PK
 from session_analytics.operators import quality as Q
 from session_analytics.operators import retention as R
 from session_analytics.operators import sessions as S
@@ -221,3 +223,18 @@ def inconsistent_session_durations(spark: SparkSession, folder: str) -> DataFram
 def weekly_retention_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per ISO week: active players and the share active again the next week."""
     return R.weekly_retention_rate(_events(spark, folder))
+
+
+def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: the most sessions open at one moment, and when that was."""
+    return PK.peak_concurrent_sessions(_events(spark, folder))
+
+
+def peak_24h_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's heaviest 24 hours of deposits."""
+    return PK.peak_24h_deposits(_events(spark, folder))
+
+
+def linked_player_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of accounts linked by shared session ids."""
+    return ACC.linked_player_accounts(_events(spark, folder))
