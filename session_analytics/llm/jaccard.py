@@ -1,33 +1,26 @@
 """Jaccard join of texts on their word n-grams, as a blocked product of the text by n-gram matrix.
 
-Rows are distinct n-gram sets, columns n-grams, rare ones first. If two sets overlap
-enough, they share a column among the first of each; how many that takes follows from
-their sizes and the threshold, so only those entries are multiplied. A shared column
-makes a candidate unless the places it has in both sets bound the overlap below what
-their sizes ask for. The overlap of candidates is then counted in full.
-
-Groups of near copies would make pairs with the square of their size. So sets are first
-compared with a few hubs of each column only. What that links counts as one component.
-Sets outside a column's main component then meet some of its members, and only those
-that still stand apart meet all of them.
+Rows are distinct n-gram sets, columns n-grams, rare ones first. Two sets that overlap enough
+share columns among the first of each; how many that takes follows from their sizes and the
+threshold. So only these columns are multiplied. What two sets have in common there is added up,
+and pairs that stay below the bound that their sizes give are left out. The others are counted in full.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from session_analytics.llm.components import components
-from session_analytics.llm.keys import broadcast_if_small, row_key, small_batches, written
-from session_analytics.llm.shingles import COUNTED_SHIFT, LEVELS, fingerprints, ngram_sets
+from session_analytics.llm.keys import row_key, small_batches, written
+from session_analytics.llm.links import distinct_sets, grouped, linked_roots, set_totals
+from session_analytics.llm.shingles import COUNTED_SHIFT, LEVELS, hash_sets, leading
 
 WIDTH = 5
 PERCENT = 75
-HUBS = 8
-# Sets of a column's main component that the column's other sets meet before they meet all.
-HEADS = 64
+# Linked sets share leading columns: at least one for each SHARE n-grams of the smaller set. More would take more columns.
+SHARE = 20
 # N-grams in this many texts count as frequent. The list only orders columns; beyond the most frequent ones they stay in hash order.
 FREQUENT = 20
 MOST_FREQUENT = 1 << 18
@@ -62,9 +55,9 @@ def frequent_ngrams(texts: DataFrame, text: str, width: int = WIDTH) -> tuple[np
             return pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), *columns], ["block", "keys", "counts"])
 
         for batch in batches:
-            for _, _, columns in ngram_sets(batch.column(0), width):
-                held.append(columns)
-                size += len(columns)
+            for _, hashes in hash_sets(batch.column(0), width):
+                held.append(hashes)
+                size += len(hashes)
                 if size >= _TALLY_AT_ONCE:
                     yield flush()
                     held, size = [], 0
@@ -86,142 +79,33 @@ def frequent_ngrams(texts: DataFrame, text: str, width: int = WIDTH) -> tuple[np
 
 
 def memberships(texts: DataFrame, row_id: str, text: str, width: int = WIDTH) -> DataFrame:
-    """Each text's row id, `key`, n-gram `set` number and its size `n`."""
-    kind = pa.struct([("set", pa.int64()), ("n", pa.int32())])
+    """Each text's row id, `key`, number `n` of distinct n-grams, and two fingerprints of their set."""
+    names = ["n", "one", "two"]
 
-    @F.arrow_udf("set long, n int")
-    def set_of(column: pa.Array) -> pa.Array:
-        parts = [(fingerprints(bounds, columns), np.diff(bounds)) for _, bounds, columns in ngram_sets(column, width)]
-        sets, sizes = (np.concatenate(x) if parts else np.empty(0) for x in zip(*parts)) if parts else (np.empty(0), np.empty(0))
-        return pa.StructArray.from_arrays([pa.array(sets, pa.int64()), pa.array(sizes, pa.int32())], fields=list(kind))
+    @F.arrow_udf("struct<n:long,one:long,two:long>")
+    def totals(column: pa.Array) -> pa.Array:
+        parts = [set_totals(bounds, hashes) for bounds, hashes in hash_sets(column, width)]
+        rows = np.concatenate(parts) if parts else np.empty((0, 3), np.uint64)
+        return pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in np.ascontiguousarray(rows.T)], names)
 
-    return texts.select(F.col(row_id).alias("id"), row_key(row_id, text).alias("key"), set_of(text).alias("s")).select("id", "key", "s.*")
-
-
-def _needed(a: Column, b: Column, percent: int) -> Column:
-    """Least overlap of linked sets of these sizes: intersection * 100 >= percent * union."""
-    return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
+    return texts.select(F.col(row_id).alias("id"), row_key(row_id, text).alias("key"), totals(text).alias("s")).select("id", "key", "s.*")
 
 
 def leading_columns(texts: DataFrame, text: str, frequent: tuple, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """(column, set, n, place) for the first columns of every set, of which linked sets share one at least."""
+    """(bucket, one) for the first columns of every set, of which linked sets share a part at least (see `SHARE`). `one` is the set's first fingerprint."""
 
     def lead(batches):
         for batch in batches:
-            for _, bounds, columns in ngram_sets(batch.column(0), width, frequent):
-                sets, n = fingerprints(bounds, columns), np.diff(bounds)
-                first = n - (percent * n + 99) // 100 + (n > 0)
-                place = np.arange(first.sum()) - np.repeat(np.cumsum(first) - first, first)
-                at = np.repeat(bounds[:-1], first) + place
-                yield pa.RecordBatch.from_pydict({"column": columns[at].view(np.int64), "set": np.repeat(sets, first), "n": np.repeat(n, first).astype(np.int32), "place": place.astype(np.int32)})
-
-    return texts.select(text).mapInArrow(lead, "column long, set long, n int, place int")
-
-
-def shared_columns(leading: DataFrame, percent: int = PERCENT, hubs: int = HUBS) -> DataFrame:
-    """Leading entries whose column other sets have too, with the column's first sets (`hubs`) that they may link to.
-
-    Columns stream through in order, and only their hubs are kept, so a column may be of any length.
-    """
-
-    def link(batches):
-        names = ["column", "set", "n", "place"]
-        kept = {c: np.empty(0, np.int64) for c in names} | {"waits": np.empty(0, bool)}
-        for batch in batches:
-            if not len(batch):
-                continue
-            new = {c: batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in names} | {"waits": np.ones(len(batch), bool)}
-            row = {c: np.concatenate((kept[c], new[c])) for c in kept}
-            keep = np.concatenate(([True], (row["column"][1:] != row["column"][:-1]) | (row["set"][1:] != row["set"][:-1])))
-            row = {c: v[keep] for c, v in row.items()}
-            starts = np.flatnonzero(np.concatenate(([True], row["column"][1:] != row["column"][:-1])))
-            sizes = np.diff(np.append(starts, len(keep[keep])))
-            start, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-            found_row, found_hub = [], []
-            for k in range(hubs):
-                at = np.flatnonzero((np.arange(len(start)) > start + k) & row["waits"])
-                hub = start[at] + k
-                least = np.ceil((row["n"][at] + row["n"][hub]) * percent / (100 + percent) - 1e-9)
-                fits = np.minimum(row["n"][at] - row["place"][at], row["n"][hub] - row["place"][hub]) >= least
-                found_row.append(at[fits])
-                found_hub.append(row["set"][hub[fits]])
-            of, to = np.concatenate(found_row), np.concatenate(found_hub)
-            order = np.argsort(of, kind="stable")
-            shared = np.flatnonzero(row["waits"] & (size > 1))
-            ends = np.searchsorted(of[order], shared, side="right")
-            offsets = np.concatenate(([0], ends)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(to[order], pa.int64()))
-            yield pa.RecordBatch.from_arrays([*(pa.array(row[c][shared]) for c in names), lists], [*names, "hubs"])
-            # The last column may go on in the next batch: its hubs stay, and so does a lone entry that still waits for company.
-            last = slice(starts[-1], min(starts[-1] + hubs, len(start)))
-            kept = {c: v[last].copy() for c, v in row.items()}
-            kept["waits"] &= sizes[-1] == 1
-
-    dealt = leading.repartition("column").sortWithinPartitions("column", "set")
-    return dealt.mapInArrow(link, "column long, set long, n long, place long, hubs array<long>")
-
-
-def linked(pairs: DataFrame, texts: DataFrame, text: str, row_id: str, members: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """Those pairs (a, b) of set numbers whose full overlap reaches the threshold.
-
-    Only one text of each set in question is read again; texts are shuffled for that only
-    where those sets are too many to send to every executor.
-    """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    keys = members.groupBy("set").agg(F.min("key").alias("key")).join(wanted, "set")
-    keys = broadcast_if_small(written(keys, "compared-sets"))
+            for bounds, hashes in hash_sets(batch.column(0), width):
+                n, ones = np.diff(bounds), set_totals(bounds, hashes)[:, 1]
+                # Of equal sets in one run, one is enough.
+                once = np.zeros(len(n), bool)
+                once[np.unique(ones, return_index=True)[1]] = True
+                first = np.where(once, n - (percent * n + 99) // 100 + (n + SHARE - 1) // SHARE, 0)
+                of = np.repeat(np.arange(len(n)), first)
+                yield pa.RecordBatch.from_pydict({"bucket": leading(bounds, hashes, first, frequent).view(np.int64), "one": ones[of].view(np.int64)})
 
-    @F.arrow_udf("binary")
-    def packed(column: pa.Array) -> pa.Array:
-        out = []
-        for _, bounds, columns in ngram_sets(column, width):
-            six = columns.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-            out += [six[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-        return pa.array(out, pa.binary())
-
-    @F.arrow_udf("int")
-    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-        def unpacked(x):
-            out = np.zeros((len(x) // 6, 8), np.uint8)
-            out[:, :6] = np.frombuffer(x, np.uint8).reshape(-1, 6)
-            return out.view("<u8").ravel()
-
-        return pa.array([len(np.intersect1d(unpacked(a.as_py()), unpacked(b.as_py()), assume_unique=True)) for a, b in zip(left, right)], pa.int32())
-
-    rows = texts.select(row_key(row_id, text).alias("key"), F.col(text).alias("text")).join(keys, "key").select("set", packed("text").alias("ngrams"))
-    side = lambda name: rows.select(F.col("set").alias(name), F.col("ngrams").alias(f"of_{name}"))
-    sized = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", overlap("of_a", "of_b"))
-    union = F.expr("octet_length(of_a) / 6 + octet_length(of_b) / 6") - F.col("common")
-    return sized.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
-
-
-def _ordered(one: str, other: str) -> tuple[Column, Column]:
-    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
-
-
-def pairs_across(shared: DataFrame, roots: DataFrame, percent: int = PERCENT, heads: int | None = None) -> DataFrame:
-    """Pairs (a, b) of sets in different components that share leading columns and may link.
-
-    With `heads`, only pairs of a set with so many of the column's main component. They join most
-    of what belongs together, so that few sets are left to meet a large component in full.
-    """
-    rows = shared.drop("hubs").join(roots, F.col("set") == F.col("node"), "left").select("column", "set", "n", "place", F.coalesce("root", "set").alias("root"))
-    # Most columns lie within one component by now; only the others are looked at again.
-    mixed = rows.groupBy("column").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("column")
-    rows = written(rows.join(mixed, "column", "left_semi"), "mixed-ngrams")
-    rows = rows.join(rows.groupBy("column").agg(F.mode("root").alias("main")), "column")
-    other = rows.where("root != main").select("column", *[F.col(c).alias(f"{c}_") for c in ("set", "n", "place", "root")])
-    if heads:
-        turn = F.row_number().over(Window.partitionBy("column").orderBy(F.xxhash64("set"), "set"))
-        rows = rows.where("root = main").withColumn("turn", turn).where(F.col("turn") <= heads)
-    needed = _needed(F.col("n"), F.col("n_"), percent)
-    apart = (F.col("root") != F.col("root_")) & ((F.col("root") == F.col("main")) | (F.col("set") < F.col("set_")))
-    met = rows.join(other, "column").withColumn("rest", F.least(F.col("n") - F.col("place"), F.col("n_") - F.col("place_"))).where(apart & (F.col("rest") >= needed))
-    if heads:
-        return met.select(*_ordered("set", "set_")).distinct()
-    # Two sets share at most the columns where they met and what is left of both after the last of these.
-    met = met.groupBy(*_ordered("set", "set_")).agg(F.count("*").alias("times"), F.min("rest").alias("rest"), F.max(needed).alias("needed"))
-    return met.where("times - 1 + rest >= needed").select("a", "b")
+    return texts.select(text).mapInArrow(lead, "bucket long, one long")
 
 
 def similar_groups(texts: DataFrame, row_id: str, text: str, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -229,22 +113,18 @@ def similar_groups(texts: DataFrame, row_id: str, text: str, width: int = WIDTH,
 
     Texts link when their n-gram sets have a Jaccard similarity of `percent` hundredths or more.
     Null and blank texts have no n-grams and link with nothing; each is its own group. Rows
-    without an id take part, but lend their groups no id.
+    without an id take part, but lend their groups no id. Repeated rows share a result.
     """
-    small_batches(texts.sparkSession)
-    members = written(memberships(texts, row_id, text, width), "ngram-sets")
-    shared = written(shared_columns(leading_columns(texts, text, frequent_ngrams(texts, text, width), width, percent), percent), "shared-ngrams")
-    near_hubs = shared.select("set", F.explode("hubs").alias("hub")).select(*_ordered("set", "hub")).distinct()
-    roots = components(written(linked(near_hubs, texts, text, row_id, members, width, percent), "links-to-hubs"))
-
-    compared = near_hubs
-    for heads in (HEADS, None):
-        pairs = written(pairs_across(shared, roots, percent, heads).join(compared, ["a", "b"], "left_anti"), "pairs-across")
-        across = written(linked(pairs, texts, text, row_id, members, width, percent), "links-across")
-        # Nodes linked to their roots stand for all links so far.
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(across))
-        compared = compared.unionByName(pairs)
-
-    grouped = members.join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
-    least = grouped.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
-    return grouped.join(least, "root", "left").select("id", "key", "root", F.col("n").cast("long").alias("n"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("group"))
+    with small_batches(texts.sparkSession):
+        rows = written(memberships(texts, row_id, text, width), "ngram-sets")
+        sets = distinct_sets(rows)
+        columns = leading_columns(texts, text, frequent_ngrams(texts, text, width), width, percent)
+        # A column that one set alone has makes no link.
+        columns = columns.repartition("bucket").distinct()
+        column = Window.partitionBy("bucket")
+        shared = columns.withColumn("low", F.min("one").over(column)).withColumn("high", F.max("one").over(column)).where("low != high")
+        entries = written(shared.join(sets.select("one", "node", "n"), "one").select("bucket", "node", "n"), "shared-ngrams")
+        # The smaller of two linked sets has `percent` hundredths of the larger one's n-grams at least. A common passage alone rarely reaches that.
+        enough = entries.groupBy("node", "n").count().where(100 * SHARE * F.col("count") >= percent * F.col("n")).select("node")
+        entries = written(entries.join(enough, "node").select("bucket", "node"), "leading-ngrams")
+        return grouped(rows, sets, linked_roots(entries, sets, texts, row_id, text, width, percent, SHARE))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from session_analytics.session import ensure_checkpoint_dir, work_path
 
 # A table of at most this many narrow rows may be sent to every executor (tens of megabytes).
 BROADCAST_ROWS = 200_000
-# Bytes of a batch that goes to Python. By rows alone, a batch of long texts takes hundreds of megabytes with its copies.
+# By rows alone, a batch of long texts takes hundreds of megabytes with its copies.
 BATCH_BYTES = 4 << 20
 
 
@@ -34,9 +37,16 @@ def written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession) -> None:
-    """From now on the session hands texts to Python in batches of `BATCH_BYTES`."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this block, texts go to Python in batches of `BATCH_BYTES`; whatever runs later has the session's own size again."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def broadcast_if_small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:

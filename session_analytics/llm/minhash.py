@@ -5,20 +5,19 @@ a random permutation of its own: its first place gets a rank from 0 to 1, the ne
 and so on. Ranks within a text thus depend on each other, which varies less than independent ones,
 and once every place has a rank below the next step, the remaining steps can change nothing.
 
-Signatures are cut into bands. Texts that agree in a band share a bucket. To compare everything in
-a bucket would take the square of its size, so texts first meet a few chosen ones of their buckets.
-Where a bucket's texts still stand apart after that, they are compared in full, block by block.
+Signatures are cut into bands. Texts that agree in a band share a bucket, and what shares a bucket is
+compared by its full sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from session_analytics.llm.components import components
-from session_analytics.llm.keys import broadcast_if_small, row_key, written
+from session_analytics.llm.keys import row_key, small_batches, written
+from session_analytics.llm.links import distinct_sets, grouped, linked_roots, set_totals
 from session_analytics.llm.shingles import hash_sets, mixed
 
 WIDTH = 5
@@ -26,14 +25,7 @@ PERCENT = 85
 # Texts linked at 85 % agree in none of these bands once in 2 million pairs.
 BANDS = 20
 BAND_PLACES = 4
-# Times that texts meet chosen ones of their buckets, and how many of these each text is compared with.
-TURNS = 2
-CHOSEN = 4
 _AT_ONCE = 1 << 16
-# Sets, and n-grams of all of them, that are compared at once; and columns of their matrix.
-_CELL_SETS = 1024
-_CELL_NGRAMS = 1 << 20
-_COLUMNS = 4096
 _RANK = np.uint64(56)
 _STEP = 0x9E3779B97F4A7C15
 
@@ -69,147 +61,17 @@ def _signed(text: Column, width: int) -> Column:
     def signed(column: pa.Array) -> pa.Array:
         parts = []
         for bounds, hashes in hash_sets(column, width):
-            total = lambda x: np.diff(np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(x), dtype=np.uint64)))[bounds])
             bands = signatures(bounds, hashes, BANDS * BAND_PLACES).reshape(-1, BANDS, BAND_PLACES)
             joint = np.zeros(bands.shape[:2], np.uint64)
             for k in range(BAND_PLACES):
                 joint = mixed(joint * np.uint64(3) + bands[:, :, k])
-            parts.append(np.column_stack((np.diff(bounds).astype(np.uint64), total(hashes), total(~hashes), joint)))
+            parts.append(np.column_stack((set_totals(bounds, hashes), joint)))
         rows = np.concatenate(parts) if parts else np.empty((0, len(names)), np.uint64)
         return pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in np.ascontiguousarray(rows.T)], names)
 
     return signed(text)
 
 
-def _chosen(entries: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) of each text with the chosen ones of its buckets, most often shared first; with `roots`, only pairs of different groups."""
-    mask = F.xxhash64("band", F.lit(turn))
-    # The least number under a mask is as good as drawn by lot, and the mask gives it back.
-    heads = entries.groupBy("band", "bucket").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("drawn"), F.min("node").alias("low"), F.max("node").alias("high"))
-    heads = heads.where("low < high").select("band", "bucket", F.col("drawn").bitwiseXOR(mask).alias("head"))
-    met = entries.join(heads, ["band", "bucket"]).where("node != head").groupBy("node", "head").agg(F.count("*").alias("times"))
-    if roots is not None:
-        met = _apart(met, "node", "head", roots)
-    best = Window.partitionBy("node").orderBy(F.desc("times"), "head")
-    met = met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= CHOSEN)
-    return met.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
-
-
-def _apart(pairs: DataFrame, one: str, other: str, roots: DataFrame) -> DataFrame:
-    """Pairs whose two sides aren't in one group yet."""
-    of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-    joined = pairs.join(of(one), one, "left").join(of(other), other, "left")
-    return joined.where(F.coalesce(f"root_{one}", one) != F.coalesce(f"root_{other}", other)).select(*pairs.columns)
-
-
-def _candidates(entries: DataFrame, sets: DataFrame, texts: DataFrame, row_id: str, text: str, width: int) -> DataFrame:
-    """(node, ngrams) for every set that shares a bucket. Only these texts are read again, one for each set."""
-
-    @F.arrow_udf("array<long>")
-    def ngrams(column: pa.Array) -> pa.Array:
-        runs = [(np.diff(bounds), hashes) for bounds, hashes in hash_sets(column, width)]
-        sizes, hashes = (np.concatenate(x) for x in zip(*runs)) if runs else (np.empty(0, np.int64), np.empty(0, np.uint64))
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(hashes.view(np.int64)))
-
-    wanted = written(sets.join(entries.select("node").distinct(), "node").select("node", "key"), "sets-in-buckets")
-    found = texts.select(row_key(row_id, text).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(wanted), "key")
-    return written(found.select("node", ngrams("text").alias("ngrams")), "ngrams").dropDuplicates(["node"])
-
-
-def _may_link(percent: int, one: str = "", other: str = "_") -> Column:
-    """Whether two sets can reach the threshold, by their sizes `n` and the numbers of n-grams that only they have, `own`."""
-    n, own = ([F.col(f"{c}{side}") for side in (one, other)] for c in ("n", "own"))
-    most = F.least(n[0] - own[0], n[1] - own[1])
-    return 100 * most >= percent * (n[0] + n[1] - most)
-
-
-def _links_in_cells(percent: int):
-    """Compares all sets of a cell at once: the product of their set by n-gram matrix with itself counts what they share."""
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("cell")
-        cell, node, root = (table[c].to_numpy() for c in ("cell", "node", "root"))
-        lists = table["ngrams"].combine_chunks()
-        ends, values = np.asarray(lists.offsets), lists.values.to_numpy()
-        starts = np.append(np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1]))), len(cell))
-        found = [np.empty((0, 2), np.int64)]
-        for first, stop in zip(starts, starts[1:]):
-            n = np.diff(ends[first : stop + 1])
-            _, column, times = np.unique(values[ends[first] : ends[stop]], return_inverse=True, return_counts=True)
-            row = np.repeat(np.arange(stop - first), n)[times[column] > 1]
-            column = (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
-            common = np.zeros((stop - first,) * 2, np.float64)
-            order = np.argsort(column, kind="stable")
-            row, column = row[order], column[order]
-            for low in range(0, int((times > 1).sum()), _COLUMNS):
-                at = slice(*np.searchsorted(column, (low, low + _COLUMNS)))
-                has = np.zeros((stop - first, min(_COLUMNS, int((times > 1).sum()) - low)), np.float32)
-                has[row[at], column[at] - low] = 1
-                common += has @ has.T
-            linked = np.triu(100 * common >= percent * (n[:, None] + n - common), 1)
-            one, other = np.nonzero(linked & (root[first:stop, None] != root[first:stop]))
-            found.append(np.column_stack((node[first + one], node[first + other])))
-        return pa.table(dict(zip("ab", np.concatenate(found).T)))
-
-    return compare
-
-
-def _remaining_links(entries: DataFrame, roots: DataFrame, ngrams: DataFrame, percent: int) -> DataFrame:
-    """All links (a, b) between different groups in one bucket. Large buckets are cut into squares, and no pairs are made but links."""
-    rows = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    buckets = rows.groupBy("band", "bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.bit_xor(F.xxhash64("node")).alias("members"), F.count("*").alias("count"), F.sum("n").alias("ngrams")
-    )
-    # Near copies share many buckets; those with the same members are compared once.
-    buckets = buckets.where("low != high").groupBy("members", "count", "ngrams").agg(F.min(F.struct("band", "bucket")).alias("b"))
-    slices = F.ceil(F.greatest(F.col("count") / _CELL_SETS, F.col("ngrams") / _CELL_NGRAMS)).alias("slices")
-    buckets = written(buckets.select("b.*", slices, "ngrams"), "mixed-buckets")
-    packs = max(1, (buckets.agg(F.sum("ngrams")).first()[0] or 0) // _CELL_NGRAMS)
-    rows = rows.join(buckets.drop("ngrams"), ["band", "bucket"]).withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-    rows = rows.withColumn("turn", F.explode(F.expr("sequence(0, slices - 1)")))
-    rows = rows.select("node", "root", F.xxhash64("band", "bucket", F.least("slice", "turn"), F.greatest("slice", "turn")).alias("cell"))
-    rows = rows.join(ngrams, "node").withColumn("pack", F.pmod("cell", F.lit(packs)))
-    return rows.groupBy("pack").applyInArrow(_links_in_cells(percent), "a long, b long")
-
-
-def _may_link(percent: int, one: str, other: str) -> Column:
-    """Whether two sets can reach the threshold, by their sizes `n` and the numbers of n-grams that only they have, `own`."""
-    n, own = ([F.col(f"{c}{side}") for side in (one, other)] for c in ("n", "own"))
-    most = F.least(n[0] - own[0], n[1] - own[1])
-    return 100 * most >= percent * (n[0] + n[1] - most)
-
-
-def _confirmed(pairs: DataFrame, sizes: DataFrame, ngrams: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose full n-gram sets reach the threshold."""
-    sized = lambda side: sizes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("own").alias(f"own_{side}"))
-    pairs = written(pairs.join(sized("a"), "a").join(sized("b"), "b").where(_may_link(percent, "_a", "_b")), "pairs-to-confirm")
-    side = lambda name: ngrams.select(F.col("node").alias(name), F.col("ngrams").alias(f"of_{name}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    linked = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
-    return linked.select("a", "b")
-
-
-def forest(links: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the same nodes as the given ones: each task joins its own by union-find and returns one for each node."""
-
-    def join(batches):
-        parent: dict[int, int] = {}
-
-        def root(x: int) -> int:
-            while parent.setdefault(x, x) != x:
-                parent[x] = x = parent[parent[x]]
-            return x
-
-        for batch in batches:
-            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-                a, b = root(a), root(b)
-                parent[max(a, b)] = min(a, b)
-        nodes = [x for x in parent if parent[x] != x]
-        yield pa.RecordBatch.from_pydict({"a": pa.array([root(x) for x in nodes], pa.int64()), "b": pa.array(nodes, pa.int64())})
-
-    return links.mapInArrow(join, "a long, b long")
-
-
 def near_copies(texts: DataFrame, row_id: str, text: str, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """For each row: `id`, its number `n` of distinct n-grams, and `group`, the least id among all texts linked to it, directly or not.
 
@@ -219,33 +81,13 @@ def near_copies(texts: DataFrame, row_id: str, text: str, width: int = WIDTH, pe
     """
     if percent < PERCENT:
         raise ValueError(f"the bands find links of {PERCENT} % or more")
-    rows = texts.select(F.col(row_id).alias("id"), row_key(row_id, text).alias("key"), _signed(F.col(text), width).alias("s")).select("id", "key", "s.*")
-    rows = written(rows, "signatures")
-    bands = [f"band{b}" for b in range(BANDS)]
-    sets = rows.where("n > 0").groupBy("one", "two", "n").agg(F.min("id").alias("least"), F.min("key").alias("key"), *[F.min(b).alias(b) for b in bands])
-    sets = written(sets.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-    bucket = F.explode(F.array(*[F.struct(F.lit(k).alias("band"), F.col(b).alias("bucket")) for k, b in enumerate(bands)]))
-    entries = sets.select("node", bucket.alias("e")).select("node", "e.*")
-    common = entries.groupBy("band", "bucket").count().where(F.col("count") > 1).select("band", "bucket")
-    entries = written(entries.join(common, ["band", "bucket"], "left_semi"), "common-buckets")
-
-    # Copies with many changes of their own link with nothing. In a large family of them, that saves comparing all pairs.
-    ngrams = _candidates(entries, sets, texts, row_id, text, width)
-    own = ngrams.select("node", F.explode("ngrams").alias("ngram")).groupBy("ngram").agg(F.min("node").alias("node"), F.count("*").alias("times"))
-    own = own.where("times = 1").groupBy("node").agg(F.count("*").alias("own"))
-    sizes = sets.join(entries.select("node").distinct(), "node").join(own, "node", "left").select("node", "n", F.coalesce("own", F.lit(0)).alias("own"))
-    sizes = written(sizes.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")), "sizes")
-    entries = written(entries.join(sizes, "node"), "entries")
-
-    roots, links = None, None
-    for turn in range(TURNS + 1):
-        found = _confirmed(_chosen(entries, roots, turn), sizes, ngrams, percent) if turn < TURNS else _remaining_links(entries, roots, ngrams, percent)
-        found = written(forest(found), "links")
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-
-    grouped = sets.join(roots, "node", "left").select("one", "two", "n", "least", F.coalesce("root", "node").alias("root"))
-    least = grouped.groupBy("root").agg(F.min("least").alias("group"))
-    grouped = grouped.join(least, "root").select("one", "two", "n", "group")
-    found = rows.select("id", "one", "two", "n").join(grouped, ["one", "two", "n"], "left")
-    return found.select("id", "n", F.when(F.col("n") > 0, F.col("group")).otherwise(F.col("id")).alias("group"))
+    with small_batches(texts.sparkSession):
+        rows = texts.select(F.col(row_id).alias("id"), row_key(row_id, text).alias("key"), _signed(F.col(text), width).alias("s")).select("id", "key", "s.*")
+        rows = written(rows, "signatures")
+        bands = [f"band{b}" for b in range(BANDS)]
+        sets = distinct_sets(rows, *bands)
+        buckets = F.explode(F.array(*[F.xxhash64(F.lit(k), b) for k, b in enumerate(bands)]))
+        entries = sets.select("node", buckets.alias("bucket"))
+        common = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+        entries = written(entries.join(common, "bucket", "left_semi"), "common-buckets")
+        return grouped(rows, sets, linked_roots(entries, sets, texts, row_id, text, width, percent)).select("id", "n", "group")

@@ -1,8 +1,6 @@
-"""Word n-grams of whole texts as sorted sets of column numbers, computed for many texts at once.
+"""Word n-grams of whole texts as sets of 64-bit hashes, computed for many texts at once.
 
-Words are runs of anything but ASCII white space, with A-Z lowered. An n-gram's
-column number is a 46-bit hash below a 5-bit level, which is 0 unless the n-gram is
-known to be frequent; ascending order thus puts rare n-grams first.
+Words are runs of anything but ASCII white space, with A-Z lowered.
 """
 
 from __future__ import annotations
@@ -12,12 +10,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-HASH_BITS = 46
 LEVELS = 32
-HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
-# Frequencies are counted for the upper 40 bits of the hash.
-COUNTED_SHIFT = np.uint64(HASH_BITS - 40)
-_ROW_SHIFT = np.uint64(HASH_BITS + 5)
+# Frequencies are counted for the upper 40 bits of a hash.
+COUNTED_SHIFT = np.uint64(24)
 _ROWS_AT_ONCE = 1 << 12
 _BYTES_AT_ONCE = 1 << 18
 
@@ -95,25 +90,6 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = upto
 
 
-def ngram_sets(texts: pa.Array, width: int, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bounds, columns) of each run of texts: row i's set is columns[bounds[i]:bounds[i + 1]], ascending.
-
-    `frequent` holds the counted hash bits of frequent n-grams, ascending, and their levels.
-    """
-    for at, data, ends in _slices(texts):
-        rows, columns = _ngram_hashes(data, ends, width)
-        columns = columns >> np.uint64(64 - HASH_BITS)
-        if frequent is not None and len(frequent[0]):
-            known, levels = frequent
-            counted = columns >> COUNTED_SHIFT
-            near = np.minimum(np.searchsorted(known, counted), len(known) - 1)
-            columns = columns | np.where(known[near] == counted, levels[near] << np.uint64(HASH_BITS), np.uint64(0))
-        keys = np.sort((rows.astype(np.uint64) << _ROW_SHIFT) | columns)
-        keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
-        counts = np.bincount((keys >> _ROW_SHIFT).astype(np.int64), minlength=len(ends))
-        yield at, np.concatenate(([0], np.cumsum(counts))), keys & np.uint64((1 << (HASH_BITS + 5)) - 1)
-
-
 def hash_sets(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bounds, hashes) of each run of texts: row i's n-grams are hashes[bounds[i]:bounds[i + 1]], distinct and ascending, in 64 bits."""
     for _, data, ends in _slices(texts):
@@ -125,7 +101,18 @@ def hash_sets(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield np.concatenate(([0], np.cumsum(np.bincount(rows[new], minlength=len(ends))))), hashes[new]
 
 
-def fingerprints(bounds: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """A 64-bit number for each set, equal for equal sets whatever their levels; 0 for the empty set."""
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed((columns & HASH_MASK) + np.uint64(1)), dtype=np.uint64)))
-    return (sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
+def leading(bounds: np.ndarray, hashes: np.ndarray, first: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The first n-grams of each set, as many as `first` says, as 59 bits of hash below 5 bits of level: rare ones come first.
+
+    `frequent` holds the counted bits of frequent n-grams, ascending, and their levels. All others have level 0.
+    """
+    known, levels = frequent
+    level = np.zeros(len(hashes), np.uint64)
+    if len(known):
+        counted = hashes >> COUNTED_SHIFT
+        near = np.minimum(np.searchsorted(known, counted), len(known) - 1)
+        level = np.where(known[near] == counted, levels[near], level)
+    row = np.repeat(np.arange(len(first)), np.diff(bounds))
+    order = np.argsort(row * LEVELS + level.astype(np.int64), kind="stable")
+    at = np.arange(first.sum()) + np.repeat(bounds[:-1] - np.cumsum(first) + first, first)
+    return (level[order[at]] << np.uint64(59)) | (hashes[order[at]] >> np.uint64(5))
