@@ -129,19 +129,22 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     `payload` is null for revisits. `complete` is false where segments are missing, the total
     length differs, the framing is broken or the payload hasn't the digest that its header states.
     """
-    raw = spark.read.option("lineSep", f"{VERSION}\r\n").text(path).where("value != ''")
+    # A record starts on a line of its own, so a header line may end in the version. The first record of a file still has its own start.
+    raw = spark.read.option("lineSep", f"\r\n{VERSION}\r\n").text(path)
+    start = F.when(F.startswith("value", F.lit(f"{VERSION}\r\n")), len(VERSION) + 3).otherwise(1)
+    raw = raw.select(F.substring("value", start, F.length("value")).alias("value")).where("value != ''")
     ends = F.instr("value", "\r\n\r\n")
     parts = raw.select(F.substring("value", F.lit(1), ends + 1).alias("head"), F.col("value").cast("binary").alias("record"))
     parts = parts.select(
         F.coalesce(_header("WARC-Segment-Origin-ID"), _header("WARC-Record-ID")).alias("origin"),
-        _header("WARC-Segment-Number").cast("int").alias("segment"),
-        _header("WARC-Segment-Total-Length").cast("long").alias("total"),
+        _header("WARC-Segment-Number").try_cast("int").alias("segment"),
+        _header("WARC-Segment-Total-Length").try_cast("long").alias("total"),
         _header("WARC-Type").alias("type"),
         _header("WARC-Target-URI").alias("url"),
-        _header("WARC-Source-Row").cast("long").alias("row"),
-        _header("WARC-Refers-To-Row").cast("long").alias("refers_to"),
+        _header("WARC-Source-Row").try_cast("long").alias("row"),
+        _header("WARC-Refers-To-Row").try_cast("long").alias("refers_to"),
         F.regexp_replace(_header("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
-        F.expr("substring(record, octet_length(head) + 3, int(regexp_extract(head, '(?im)^Content-Length:[ ]*([0-9]+)', 1)))").alias("block"),
+        F.expr("substring(record, octet_length(head) + 3, try_cast(regexp_extract(head, '(?im)^Content-Length:[ ]*([0-9]+)', 1) as int))").alias("block"),
     )
     whole = parts.where("segment is null").select("type", "url", "row", "refers_to", "digest", F.lit(True).alias("joined"), "block")
     first = lambda c: F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c)
