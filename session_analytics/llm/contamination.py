@@ -40,17 +40,16 @@ def phrases(items: DataFrame, item_id: str, text: str, window: int = WINDOW) ->
 
 
 def postings(texts: DataFrame, row_id: str, text: str, terms: DataFrame) -> DataFrame:
-    """(key, term, position) of the given terms wherever they stand in the texts, lowered by Unicode rules."""
-    said = texts.select(row_key(row_id, text).alias("key"), F.posexplode(words(F.lower(text))).alias("position", "term"))
+    """(key, term, position) of the given terms wherever they stand in the texts, A to Z lowered."""
+    said = texts.select(row_key(row_id, text).alias("key"), F.posexplode(words(F.translate(text, _UPPER, _LOWER))).alias("position", "term"))
     return said.join(broadcast_if_small(terms), "term")
 
 
 def anchors(items: DataFrame, texts: DataFrame, text: str) -> DataFrame:
     """(term, item, place): the rarest terms of every window of every item, by count in the texts."""
-    # Unicode lowering here only widens the search: exact words are compared later.
-    spelled = items.select("item", "words", "width", F.posexplode("words").alias("place", "word")).withColumn("term", F.lower("word"))
+    spelled = items.select("item", "words", "width", F.posexplode("words").alias("place", "term"))
     terms = broadcast_if_small(stored(spelled.select("term").distinct()))
-    counts = texts.select(F.explode(words(F.lower(text))).alias("term")).join(terms, "term").groupBy("term").agg(F.count("*").alias("n"))
+    counts = texts.select(F.explode(words(F.translate(text, _UPPER, _LOWER))).alias("term")).join(terms, "term").groupBy("term").agg(F.count("*").alias("n"))
     ranked = spelled.join(counts, "term").groupBy("item", "words", "width").agg(F.sort_array(F.collect_list(F.struct("place", "n", "term"))).alias("held"))
     # Windows with a term that no text holds can't occur; `held` then lacks its place.
     start = F.sequence(F.lit(0), F.size("words") - F.col("width"))
@@ -64,17 +63,18 @@ def occurrences(texts: DataFrame, items: DataFrame, row_id: str, text: str) -> D
     """Items found in each text: `key`, `hits` (word positions inside any occurring window), `items` and `near_items`.
 
     `items` come from `phrases`. Texts without matches have no row. `near_items` are those with
-    at least `NEAR_TERMS` rare terms within `SLOP` words of their places, exact matches included.
+    at least `NEAR_TERMS` different rare terms within `SLOP` words of their places, and all of `items`.
     """
     rare = stored(anchors(items, texts, text))
     agreed = (
         postings(texts, row_id, text, rare.select("term", "item", "place"))
         .groupBy("key", "item", (F.col("position") - F.col("place")).alias("offset"))
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("n"))
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.collect_set(F.xxhash64("term")).alias("terms"))
     )
     agreed = stored(agreed)
     zones = F.explode(F.array(F.floor(F.col("offset") / SLOP), F.floor(F.col("offset") / SLOP) + 1))
-    near = agreed.select("key", "item", "n", zones.alias("zone")).groupBy("key", "item", "zone").agg(F.sum("n").alias("n")).where(F.col("n") >= NEAR_TERMS)
+    near = agreed.select("key", "item", F.explode("terms").alias("term"), "offset").select("key", "item", "term", zones.alias("zone")).distinct()
+    near = near.groupBy("key", "item", "zone").count().where(F.col("count") >= NEAR_TERMS)
     near = near.groupBy("key").agg(F.collect_set("item").alias("near_items"))
     # Windows of two words or more have two rarest terms, so one agreeing term isn't enough.
     places = agreed.join(broadcast_if_small(items), "item").where((F.col("first") < F.col("last")) | (F.size("words") == 1))
@@ -94,7 +94,8 @@ def occurrences(texts: DataFrame, items: DataFrame, row_id: str, text: str) -> D
         F.array_sort(F.array_distinct(F.transform("found", lambda m: m["item"]))).alias("items"),
     )
     none = lambda kind: F.expr(f"cast(array() as array<{kind}>)")
-    return exact.join(near, "key", "full").select("key", *[F.coalesce(c, none(k)).alias(c) for c, k in (("hits", "int"), ("items", _ITEM), ("near_items", _ITEM))])
+    both = exact.join(near, "key", "full").select("key", *[F.coalesce(c, none(k)).alias(c) for c, k in (("hits", "int"), ("items", _ITEM), ("near_items", _ITEM))])
+    return both.withColumn("near_items", F.array_union("near_items", "items"))
 
 
 def report(texts: DataFrame, benchmark: DataFrame, row_id: str, text: str, item_id: str, item_text: str) -> DataFrame:
