@@ -3,7 +3,8 @@
 The participant becomes the assistant and all others become named users. Masks mark the
 assistant's words, the only ones a model trains on. Long dialogues come in parts of
 `TURNS` turn numbers. Where many turns share a number or have none, as among rows without
-a dialogue, parts are cut after `ROWS` turns, so no task holds a whole dialogue.
+a dialogue, parts are cut after `ROWS` turns, so no task holds a whole dialogue. Each part opens with
+the dialogue's first system turn, unless it has it anyway.
 """
 
 from __future__ import annotations
@@ -59,6 +60,12 @@ def perspectives(turns: DataFrame, dialogue: str, turn: str, speaker: str, text:
     parts = in_parts(rows, turns_in_part, rows_in_part).groupBy("dialogue", "part").agg(
         F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "speaker", "said"))).alias("turns")
     )
+    place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "speaker", "said")
+    opening = rows.where("speaker = 'system'").groupBy(F.col("dialogue").alias("opened")).agg(F.min(place).alias("opening"))
+    parts = parts.join(opening, F.col("dialogue").eqNullSafe(F.col("opened")), "left")
+    # The first part that holds the opening turn, or turns before it, is left as it is.
+    lacks = F.col("opening") < F.col("turns")[0]
+    parts = parts.select("dialogue", "part", F.when(lacks, F.concat(F.array("opening"), "turns")).otherwise(F.col("turns")).alias("turns"))
     seen = parts.join(views, F.col("dialogue").eqNullSafe(F.col("of")))
     own = lambda t: t["speaker"] == F.col("assistant")
     title = lambda t: F.when(own(t), "assistant").when(t["speaker"] == "system", "system").otherwise(F.concat(F.lit("user "), t["speaker"]))

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 SMOOTHING = 0.5
 EM_STEPS = 12
-# A short run over all languages ranks them; those below the least share aren't tried in a set.
+# A short run over all languages ranks them.
 ORDER_STEPS = 5
-LEAST_SHARE = 0.03
 # In units of the Bayesian information criterion: half a log of the n-gram count for each language.
 PENALTY = 4.0
 TRAIN_ROWS_PER_LANGUAGE = 1500
@@ -129,7 +128,6 @@ def mixtures(model: Model, texts: list[str], penalty: float = PENALTY) -> np.nda
         score, left = fit - cost, np.arange(len(present))
         for size in range(2, len(model.languages) + 1):
             # Only texts that gained from the last language may gain from one more.
-            left = left[full[left, order[left, size - 1]] >= LEAST_SHARE]
             if not len(left):
                 break
             rows = np.isin(np.repeat(np.arange(len(present)), sizes), left)

@@ -101,7 +101,7 @@ _RIGHTS = "in the software without restriction including without limitation the
 _BSD = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
 _ENDORSE = "used to endorse or promote products derived from this software"
 _USE = "permission to use copy modify and or? distribute this software for any purpose with or without fee is hereby granted"
-# Wording of standard notices and license texts; "..." stands for up to `SKIPPED` words. Of equal spans the first counts.
+# Wording of standard notices and license texts; "..." stands for any words but another beginning of the same wording. Of equal spans the first counts.
 SIGNATURES = [
     ("agpl-3", f"gnu? affero general public license {_PUBLISHED} version 3"),
     ("lgpl-3", f"gnu? lesser general public license {_PUBLISHED} version 3"),
@@ -125,35 +125,45 @@ SIGNATURES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("cc0", "dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
 ]
-SKIPPED = 150
 
 
 @dataclass(frozen=True)
 class Rule:
-    """`keywords` must all occur in a text before `pattern` is tried on it."""
+    """`keywords` must all occur in a text before `patterns` are tried on it. Each pattern follows somewhere after the one before."""
 
     label: str
-    pattern: re.Pattern
+    patterns: tuple[re.Pattern, ...]
     keywords: tuple[bytes, ...]
     priority: int
     certainty: float
     exact: bool = False
 
+    def spans(self, data: bytes) -> list[tuple[int, int]]:
+        """Start and end of each match. What follows a beginning has to end before the next one."""
+        found = [(m.start(), m.end()) for m in self.patterns[0].finditer(data)]
+        limits = [start for start, _ in found[1:]] + [len(data)]
+        for pattern in self.patterns[1:]:
+            found = [(start, m.end() if (m := pattern.search(data, end, limit)) else -1) if end >= 0 else (start, -1) for (start, end), limit in zip(found, limits)]
+        return [(start, end) for start, end in found if end >= 0]
 
-def rule(label: str, phrase: str, priority: int, certainty: float, exact: bool = False) -> Rule:
-    """A rule for consecutive whole words; a word with "?" may be left out, and "..." skips some."""
-    words = phrase.split()
+
+def _pattern(words: list[str]) -> re.Pattern:
     last = max(k for k, w in enumerate(words) if w[-1] != "?")
     parts = [b"(?:" + w[:-1].encode() + GAP + b")?" if w[-1] == "?" else w.encode() + GAP for w in words[:last]]
-    parts = [b"(?:" + WORD + b"+" + GAP + b"){0,%d}?" % SKIPPED if w == "..." else part for w, part in zip(words, parts)]
     parts += [words[last].encode(), *(b"(?:" + GAP + w[:-1].encode() + b")?" for w in words[last + 1 :])]
     if words[0][-1] != "?":  # literal text in front of the look-behind lets the regex engine skip ahead fast
         first = words[0].encode()
         parts[0] = first + b"(?<!" + WORD + first + b")" + parts[0][len(first) :]
     else:
         parts[0] = b"(?<!" + WORD + b")" + parts[0]
+    return re.compile(b"".join(parts) + b"(?!" + WORD + b")")
+
+
+def rule(label: str, phrase: str, priority: int, certainty: float, exact: bool = False) -> Rule:
+    """A rule for consecutive whole words; a word with "?" may be left out, and "..." skips some."""
+    words = phrase.split()
     needed = tuple(sorted({w.encode() for w in words if w[-1] != "?" and w != "..."}, key=len, reverse=True)[:2])
-    return Rule(label, re.compile(b"".join(parts) + b"(?!" + WORD + b")"), needed, priority, certainty, exact)
+    return Rule(label, tuple(_pattern(part.split()) for part in phrase.split("...")), needed, priority, certainty, exact)
 
 
 def spellings(name: str) -> list[str]:
@@ -208,7 +218,7 @@ def scan(text: str) -> tuple[int, list[dict]]:
             if not held[word]:
                 break
         else:
-            found += [(m.start(), m.end(), r) for m in r.pattern.finditer(data)]
+            found += [(start, end, r) for start, end in r.spans(data)]
     out = []
     for start, end, r in unsuppressed(found):
         a = len(data[:start].decode())

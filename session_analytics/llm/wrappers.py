@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from session_analytics.llm.keys import broadcast_if_small, stored
 
 LONGEST_REPEAT = 8
-# A slot with one text on at least this many different pages of a host belongs to the template.
-CONSTANT_PAGES = 10
 
 # Elements that start a new block of text; all others but sections are part of the line.
 _BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th tr table ul ol dl hr address title".split())
@@ -41,6 +39,8 @@ _AROUND_NAMES = re.compile(
     r"(?:^|\s)(?!(?:\S*[_-])?(?:has|have|with|without|no)[_-])(?:\S*[_-])?(?<!--)(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|"
     r"popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
+_OWN_HEADER = re.compile(r"(?:^|(?<=\s))(?:\S*[_-])?(?:header|banner)(?=$|\s)", re.I)
+
 
 def blocks(page: str) -> list[tuple[str, str, int]]:
     """(slot, text, characters in links) of each block of text, in page order.
@@ -76,7 +76,7 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
                 del path[open_[-1] if open_ else len(path) :]
             else:
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4] or ""))
-                path.append(name + "." * bool(names) + re.sub(r"[/\d]+", "", names)[:80])
+                path.append(name + "." * bool(names) + re.sub(r"[/\d]+", "", names))
         elif name in _BLOCKS:
             close()
             element = "" if token[2] else name
@@ -128,10 +128,12 @@ def folded_optional(tokens: list[str]) -> list[str]:
 
 @lru_cache(maxsize=1 << 14)
 def around(slot: str) -> bool:
-    """Whether the sections of a slot say that it surrounds the main text."""
+    """Whether the sections of a slot say that it surrounds the main text. An article's own header belongs to it."""
     inside = False
     for part in slot.split("/")[:-1]:
         tag, _, names = part.partition(".")
+        if inside:
+            names = _OWN_HEADER.sub(" ", names)
         if tag in _AROUND_TAGS or (tag == "header" and not inside) or (tag not in ("html", "body") and _AROUND_NAMES.search(names)):
             return True
         inside = inside or tag in ("article", "main")
@@ -178,13 +180,14 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"host": pa.array([host], pa.string()), "wrapper": pa.array([wrapper], pa.list_(pa.string()))})
 
     wrappers = shapes.groupBy("host").applyInArrow(lambda t: pa.Table.from_batches(infer(t.sort_by([("n", "descending")]).to_batches())), "host string, wrapper array<string>")
+    # A slot with one and the same text on all pages that have it belongs to the template, if these are several.
     # Copies of a page say nothing about its template, nor do repeats within a page.
     pages_apart = read.withColumn("page", F.xxhash64("slots")).dropDuplicates(["host", "page"])
     facts = (
         pages_apart.select("host", F.explode("slots").alias("s"))
         .groupBy("host", "s.slot")
         .agg(F.count_if("s.first").alias("n"), F.min("s.text").alias("low"), F.max("s.text").alias("high"), F.sum("s.chars").alias("chars"), F.sum("s.linked").alias("linked"))
-        .select("host", F.struct("slot", "chars", "linked", ((F.col("low") == F.col("high")) & (F.col("n") >= CONSTANT_PAGES)).alias("constant")).alias("fact"))
+        .select("host", F.struct("slot", "chars", "linked", ((F.col("low") == F.col("high")) & (F.col("n") > 1)).alias("constant")).alias("fact"))
         .groupBy(F.col("host").alias("of"))
         .agg(F.collect_list("fact").alias("facts"))
     )
