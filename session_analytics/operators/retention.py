@@ -209,3 +209,32 @@ def weekly_retention_rate(events: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("active_players"), F.count_if("back").alias("returned_players"))
         .withColumn("retention_rate", F.col("returned_players") / F.col("active_players"))
     )
+
+
+def weekly_player_lifecycle(events: DataFrame) -> DataFrame:
+    """Each week's active players as new, kept from the week before or returned after a break, and those lost since the week before.
+
+    Weeks start on Monday. Every week from the first to the last has a row, idle ones too. Rows without a player or a time don't count.
+    """
+    weeks = (
+        player_days(events)
+        .where("player_id is not null and event_date is not null")
+        .select("player_id", week_start("event_date").alias("week_start"))
+        .distinct()
+    )
+    w = Window.partitionBy("player_id").orderBy("week_start")
+    gap = F.date_diff("week_start", F.lag("week_start").over(w))
+    leaves = ~F.date_diff(F.lead("week_start").over(w), "week_start").eqNullSafe(7)
+    marked = weeks.select("week_start", gap.alias("gap"), leaves.alias("leaves"))
+    counts = marked.groupBy("week_start").agg(
+        F.count("*").alias("active_players"),
+        F.count_if(F.col("gap").isNull()).alias("new_players"),
+        F.count_if(F.col("gap") == 7).alias("kept_players"),
+        F.count_if(F.col("gap") > 7).alias("returned_players"),
+        F.count_if("leaves").alias("leaving"),
+    )
+    # From here on there is one row for each week. Players who leave after a week are lost in the next one.
+    span = counts.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week_start"))
+    lost = counts.select(F.date_add("week_start", 7).alias("week_start"), F.col("leaving").alias("lost_players"))
+    return calendar.join(counts.drop("leaving"), "week_start", "left").join(lost, "week_start", "left").fillna(0)

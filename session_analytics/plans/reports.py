@@ -225,6 +225,11 @@ def weekly_retention_rate(spark: SparkSession, folder: str) -> DataFrame:
     return R.weekly_retention_rate(_events(spark, folder))
 
 
+def weekly_player_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week: new, kept, returned and lost players."""
+    return R.weekly_player_lifecycle(_events(spark, folder))
+
+
 def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: the most sessions open at one moment, and when that was."""
     return PK.peak_concurrent_sessions(_events(spark, folder))

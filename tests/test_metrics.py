@@ -9,6 +9,7 @@ import pytest
 
 from session_analytics.operators.curate import curate
 from session_analytics.operators.metrics import daily_metrics, flag_next_day_return, retention_table
+from session_analytics.operators.retention import weekly_player_lifecycle
 from session_analytics.schema import DAILY_COLUMNS, RETENTION_COLUMNS
 from tests.rows import edge_cases, one_player_two_days
 
@@ -81,3 +82,12 @@ def test_flag_window_equals_left_join(spark, sf001):
     ).select("d1.player_id", "d1.event_date", F.col("d2.player_id").isNotNull().alias("returned_next_day"))
     a = window.select("player_id", "event_date", "returned_next_day")
     assert a.exceptAll(joined).count() == 0 and joined.exceptAll(a).count() == 0
+
+
+def test_weekly_lifecycle_with_an_idle_week(spark):
+    days = [("a", "2024-01-01"), ("a", "2024-01-07"), ("a", "2024-01-08"), ("b", "2024-01-03"), ("b", "2024-01-24"), ("c", "2024-01-28"), (None, "2024-02-20"), ("a", None)]
+    events = spark.createDataFrame(days + days[:2], "player_id string, at string").selectExpr("player_id", "cast(at as timestamp) as event_time")
+    got = sorted(tuple(r) for r in weekly_player_lifecycle(events).collect())
+    week = lambda day: dt.date(2024, 1, day)
+    assert got == [(week(1), 2, 2, 0, 0, 0), (week(8), 1, 0, 1, 0, 1), (week(15), 0, 0, 0, 0, 1), (week(22), 2, 1, 0, 1, 0)]
+    assert weekly_player_lifecycle(events.limit(0)).count() == 0
