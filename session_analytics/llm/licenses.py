@@ -125,6 +125,60 @@ SIGNATURES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("cc0", "dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
 ]
+# Short ways to state a license, as in package files, headers of source files and credits of pictures.
+STATEMENTS = [
+    ("mit", "license mit"),
+    ("mit", "licence mit"),
+    ("mit", "mit licensed"),
+    ("mit", "mit or apache"),
+    ("mit", "mit and apache"),
+    # After a version, as in "GPL-2.0 OR MIT"; "or MIT" alone may be the university.
+    ("mit", "0 or mit"),
+    ("apache-2", "license apache 2 0"),
+    ("apache-2", "license apache license? version? 2 0"),
+    ("apache-2", "or apache 2 0"),
+    ("apache-2", "and apache 2 0"),
+    ("apache-2", "apache 2 0 or"),
+    ("apache-2", "apache 2 0 with llvm exception"),
+    ("apache-2", "alv2"),
+    ("isc", "license isc"),
+    ("zlib", "license zlib"),
+    ("unlicense", "license unlicense"),
+    ("bsd-2", "bsd two clause"),
+    ("bsd-3", "bsd three clause"),
+    ("bsd-3", "3 clause bsd"),
+    ("bsd-2", "2 clause bsd"),
+    ("gpl-2", "gpl 2 0 only"),
+    ("gpl-2", "gpl 2 0 or later"),
+    ("gpl-2", "gpl version 2"),
+    ("gpl-2", "gpl 2 0 with classpath exception"),
+    ("gpl-3", "gpl 3 0 only"),
+    ("gpl-3", "gpl 3 0 or later"),
+    ("gpl-3", "gpl version 3"),
+    ("lgpl-2", "lgpl 2 1 only"),
+    ("lgpl-2", "lgpl 2 1 or later"),
+    ("lgpl-2", "lgpl version 2"),
+    ("lgpl-3", "lgpl 3 0 only"),
+    ("lgpl-3", "lgpl 3 0 or later"),
+    ("lgpl-3", "lgpl version 3"),
+    ("agpl-3", "agpl 3 0 only"),
+    ("agpl-3", "agpl 3 0 or later"),
+    ("agpl-3", "agpl version 3"),
+    ("gfdl-1", "gfdl 1 3 or later"),
+    ("mpl-2", "license mpl 2 0"),
+    ("eupl-1", "under the eupl"),
+    ("eupl-1", "eupl 1 2"),
+    ("cc-by", "cc by 4 0"),
+    ("cc-by", "cc by 3 0"),
+    ("cc-by", "cc by 2 0"),
+    ("cc-by-sa", "cc by sa"),
+    ("cc-by-nd", "cc by nd"),
+    ("cc-by-nc-sa", "cc by nc sa"),
+    ("cc-by-nc-nd", "cc by nc nd"),
+    ("cc0", "cc0 1 0"),
+    ("cc0", "cc0 public domain dedication"),
+    ("wtfpl", "license wtfpl"),
+]
 
 
 @dataclass(frozen=True)
@@ -176,6 +230,7 @@ def rules() -> tuple[Rule, ...]:
     """All rules, highest priority first."""
     exact = [rule(label, phrase, 100, 1.0, exact=True) for phrase, label in PHRASES.items()]
     signed = [rule(label, phrase, 85, 0.95) for label, phrase in SIGNATURES]
+    stated = [rule(label, phrase, 60, 0.8) for label, phrase in STATEMENTS]
     made = [
         rule(label, f"{before} {name} {after}", priority, certainty)
         for before, after, priority, certainty in FORMS
@@ -185,7 +240,7 @@ def rules() -> tuple[Rule, ...]:
         if not (after == "license" and name.split()[-1] in ("license", "licence"))
         and (before or after or _FULL_NAME.search(name))
     ]
-    return tuple(sorted(exact + signed + made, key=lambda r: -r.priority))
+    return tuple(sorted(exact + signed + stated + made, key=lambda r: -r.priority))
 
 
 def unsuppressed(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
