@@ -127,4 +127,4 @@ def similar_groups(texts: DataFrame, row_id: str, text: str, width: int = WIDTH,
         # The smaller of two linked sets has `percent` hundredths of the larger one's n-grams at least. A common passage alone rarely reaches that.
         enough = entries.groupBy("node", "n").count().where(100 * SHARE * F.col("count") >= percent * F.col("n")).select("node")
         entries = written(entries.join(enough, "node").select("bucket", "node"), "leading-ngrams")
-        return grouped(rows, sets, linked_roots(entries, sets, texts, row_id, text, width, percent, SHARE))
+        return grouped(rows, sets, linked_roots(entries, sets, texts, row_id, text, width, percent))

@@ -3,10 +3,13 @@
 To compare everything in a bucket would take the square of its size, so texts first meet a few
 chosen ones of their buckets. Where a bucket's texts still stand apart after that, they are compared
 in full, block by block: a block's set by n-gram matrix times itself counts all overlaps in it.
+Near copies share most of their buckets, so buckets with a member in common are compared together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -74,8 +77,27 @@ def _ngrams(nodes: DataFrame, sets: DataFrame, texts: DataFrame, row_id: str, te
     return found.select("node", "text").mapInArrow(ngrams, "node long, ngrams array<long>")
 
 
+def _trees(links: Iterable[tuple[int, int]]) -> dict[str, pa.Array]:
+    """Links (a, b) that connect the same nodes as the given ones, by union-find: one for each node but the least of a tree."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for a, b in links:
+        a, b = root(a), root(b)
+        parent[max(a, b)] = min(a, b)
+    nodes = [x for x in parent if parent[x] != x]
+    return {"a": pa.array([root(x) for x in nodes], pa.int64()), "b": pa.array(nodes, pa.int64())}
+
+
 def _links_in_cells(percent: int):
-    """Compares all sets of a cell at once: the product of their set by n-gram matrix with itself counts what they share."""
+    """Compares all sets of a cell at once: the product of their set by n-gram matrix with itself counts what they share.
+
+    Of the links found, those are returned that connect the same sets.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("cell")
@@ -100,43 +122,35 @@ def _links_in_cells(percent: int):
             linked = np.triu(100 * common >= percent * (n[:, None] + n - common), 1)
             one, other = np.nonzero(linked & (root[first:stop, None] != root[first:stop]))
             found.append(np.column_stack((node[first + one], node[first + other])))
-        return pa.table(dict(zip("ab", np.concatenate(found).T)))
+        return pa.table(_trees(np.concatenate(found).tolist()))
 
     return compare
 
 
-def _remaining_links(entries: DataFrame, roots: DataFrame, ngrams: DataFrame, percent: int) -> DataFrame:
-    """All links (a, b) between different groups in one bucket. Large buckets are cut into squares, and no pairs are made but links."""
+def mixed_cells(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """(cell, node, n, root) such that all nodes of a bucket that holds several groups are in one cell.
+
+    A bucket's cell is its least member by hash. Near copies differ in few of their buckets, so most of these
+    fall into one cell, which has each node once.
+    """
     rows = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    buckets = rows.groupBy("bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.bit_xor(F.xxhash64("node")).alias("members"), F.count("*").alias("count"), F.sum("n").alias("ngrams")
-    )
-    # Near copies share many buckets; those with the same members are compared once.
-    buckets = buckets.where("low != high").groupBy("members", "count", "ngrams").agg(F.min("bucket").alias("bucket"))
-    slices = F.ceil(F.greatest(F.col("count") / _CELL_SETS, F.col("ngrams") / _CELL_NGRAMS)).alias("slices")
-    buckets = written(buckets.select("bucket", slices, "ngrams"), "mixed-buckets")
-    packs = max(1, (buckets.agg(F.sum("ngrams")).first()[0] or 0) // _CELL_NGRAMS)
-    rows = rows.join(buckets.drop("ngrams"), "bucket").withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
+    buckets = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.xxhash64("node")).alias("cell"))
+    return rows.join(buckets.where("low != high").select("bucket", "cell"), "bucket").select("cell", "node", "n", "root").distinct()
+
+
+def _remaining_links(entries: DataFrame, roots: DataFrame, ngrams: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all different groups with a link in one bucket. Large cells are cut into squares, and no pairs are made but links."""
+    rows = written(mixed_cells(entries, roots), "mixed-cells")
+    slices = F.ceil(F.greatest(F.count("*") / _CELL_SETS, F.sum("n") / _CELL_NGRAMS)).alias("slices")
+    cells = written(rows.groupBy("cell").agg(slices, F.sum("n").alias("ngrams")), "cell-sizes")
+    packs = max(1, (cells.agg(F.sum(F.col("ngrams") * F.col("slices"))).first()[0] or 0) // _CELL_NGRAMS)
+    rows = rows.join(cells.drop("ngrams"), "cell").withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
     rows = rows.withColumn("turn", F.explode(F.expr("sequence(0, slices - 1)")))
-    rows = rows.select("node", "root", F.xxhash64("bucket", F.least("slice", "turn"), F.greatest("slice", "turn")).alias("cell"))
+    rows = rows.select("node", "root", F.xxhash64("cell", F.least("slice", "turn"), F.greatest("slice", "turn")).alias("cell"))
     rows = rows.join(ngrams, "node").withColumn("pack", F.pmod("cell", F.lit(packs)))
     return rows.groupBy("pack").applyInArrow(_links_in_cells(percent), "a long, b long")
 
 
-def _remaining_pairs(entries: DataFrame, roots: DataFrame, percent: int, share: int) -> DataFrame:
-    """Pairs (a, b) of different groups that share a bucket for each `share` n-grams of the smaller set, and may link.
-
-    Texts of a bucket's main group don't meet each other.
-    """
-    rows = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main")).where("low != high")
-    rows = written(rows.join(several.select("bucket", "main"), "bucket"), "mixed-buckets")
-    other = rows.where("root != main").select("bucket", *[F.col(c).alias(f"{c}_") for c in ("node", "root", "n", "own")])
-    met = rows.join(other, "bucket").where(F.expr("root != root_ and (root = main or node < node_)") & _may_link(percent, "", "_"))
-    met = met.groupBy(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")).agg(F.count("*").alias("times"), F.min(F.least("n", "n_")).alias("n"))
-    return met.where(share * F.col("times") >= F.col("n")).select("a", "b")
-
-
 def _may_link(percent: int, one: str, other: str) -> Column:
     """Whether two sets can reach the threshold, by their sizes `n` and the numbers of n-grams that only they have, `own`."""
     n, own = ([F.col(f"{c}{side}") for side in (one, other)] for c in ("n", "own"))
@@ -158,38 +172,14 @@ def forest(links: DataFrame) -> DataFrame:
     """Links (a, b) that connect the same nodes as the given ones: each task joins its own by union-find and returns one for each node."""
 
     def join(batches):
-        parent: dict[int, int] = {}
-
-        def root(x: int) -> int:
-            while parent.setdefault(x, x) != x:
-                parent[x] = x = parent[parent[x]]
-            return x
-
-        for batch in batches:
-            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-                a, b = root(a), root(b)
-                parent[max(a, b)] = min(a, b)
-        nodes = [x for x in parent if parent[x] != x]
-        yield pa.RecordBatch.from_pydict({"a": pa.array([root(x) for x in nodes], pa.int64()), "b": pa.array(nodes, pa.int64())})
+        pairs = (pair for batch in batches for pair in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()))
+        yield pa.RecordBatch.from_pydict(_trees(pairs))
 
     return links.mapInArrow(join, "a long, b long")
 
 
-def _pairs_are_fewer(entries: DataFrame, roots: DataFrame) -> bool:
-    """Whether the pairs that mixed buckets make are fewer than the n-grams that comparing them in blocks would send."""
-    rows = entries.join(roots, "node", "left").groupBy("bucket", F.coalesce("root", "node").alias("root")).agg(F.count("*").alias("count"), F.sum("n").alias("n"))
-    buckets = rows.groupBy("bucket").agg(F.sum("count").alias("all"), F.max("count").alias("main"), F.sum("n").alias("n")).where("all > main")
-    pairs, sent = buckets.agg(F.sum(F.expr("all * cast(all - main as double)")), F.sum(F.expr("n * ceil(all / {0})".format(float(_CELL_SETS))))).first()
-    return (pairs or 0) <= (sent or 0)
-
-
-def linked_roots(entries: DataFrame, sets: DataFrame, texts: DataFrame, row_id: str, text: str, width: int, percent: int, share: int | None = None) -> DataFrame:
-    """(node, root) of all sets that link with another, directly or not. `entries` (bucket, node) says which sets meet.
-
-    With `share`, linked sets have a bucket in common for each so many n-grams of the smaller one. What remains apart can
-    then be narrowed down by counting common buckets, which is done where it takes less than comparing whole sets in blocks.
-    Both ways find the same links.
-    """
+def linked_roots(entries: DataFrame, sets: DataFrame, texts: DataFrame, row_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """(node, root) of all sets that link with another, directly or not. `entries` (bucket, node) says which sets meet."""
     # Texts with many n-grams of their own link with nothing. In a large family of copies, that saves comparing all pairs.
     nodes = entries.select("node").distinct()
     each = _ngrams(nodes, sets, texts, row_id, text, width).select("node", F.explode("ngrams").alias("ngram"))
@@ -205,8 +195,6 @@ def linked_roots(entries: DataFrame, sets: DataFrame, texts: DataFrame, row_id:
     for turn in range(TURNS + 1):
         if turn < TURNS:
             found = _confirmed(_chosen(entries, roots, turn), sizes, ngrams, percent)
-        elif share and _pairs_are_fewer(entries, roots):
-            found = _confirmed(_remaining_pairs(entries, roots, percent, share), sizes, ngrams, percent)
         else:
             found = _remaining_links(entries, roots, ngrams, percent)
         found = written(forest(found), "links")
