@@ -23,8 +23,8 @@ from session_analytics.sources.synthetic import ingest_synthetic
 from session_analytics.sources.tables import LANDED, landed_events, manifest, offered_events, table_path
 from session_analytics.sources.warehouse import Target, read_target, write_partitions, write_table
 
-# Whole-table jobs commit this many batches at once; a failure costs at most the work on these.
-BATCHES_PER_COMMIT = 25
+# Whole-table jobs commit whole batches of about this many rows at once; a failure costs at most the work on these.
+ROWS_PER_COMMIT = 500_000
 
 
 def _copy(df: DataFrame, path: str) -> str:
@@ -126,20 +126,21 @@ def backfill_date_range(
 
 
 def ingest_offered_batches(
-    spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT, landing_path: str | None = None
+    spark: SparkSession, folder: str, batches_per_commit: int | None = None, landing_path: str | None = None
 ) -> DataFrame:
     """Apply every offered batch, in id order, to the landing table at ``landing_path``; returns the table.
 
-    Without that path the job is a trial run on a copy of the folder's landing table.
+    Without that path the job is a trial run on a copy of the folder's landing table. Commits follow
+    the number of rows, unless a number of batches for each is given.
     """
     prepare(spark)
     landing = landing_path or landing_copy(spark, folder)
-    LS.ingest_offered(spark, offered_events(spark, folder), landing, None, batches_per_commit)
+    LS.ingest_offered(spark, offered_events(spark, folder), landing, None, batches_per_commit, rows_per_commit=ROWS_PER_COMMIT)
     return LS.read_landing(spark, landing)
 
 
 def resume_ingest_after_stop(
-    spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT,
+    spark: SparkSession, folder: str, batches_per_commit: int | None = None,
     landing_path: str | None = None, manifest_path: str | None = None,
 ) -> DataFrame:
     """Restart the ingest: skip batches the manifest marks committed, land the rest in order.
@@ -149,7 +150,7 @@ def resume_ingest_after_stop(
     prepare(spark)
     landing = landing_path or landing_copy(spark, folder)
     manifest_path = manifest_path or _copy(manifest(spark, folder), work_path(spark, "manifest"))
-    LS.ingest_offered(spark, offered_events(spark, folder), landing, manifest_path, batches_per_commit)
+    LS.ingest_offered(spark, offered_events(spark, folder), landing, manifest_path, batches_per_commit, rows_per_commit=ROWS_PER_COMMIT)
     return LS.read_landing(spark, landing)
 
 
@@ -167,7 +168,7 @@ def ingest_synthetic_events(
     return LS.read_landing(spark, landing)
 
 
-def incremental_publish_new_batches(spark: SparkSession, folder: str, batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
+def incremental_publish_new_batches(spark: SparkSession, folder: str, batches_per_commit: int | None = None) -> DataFrame:
     """Land the pending batches, then upsert only the affected player-days of the published daily and retention tables."""
     prepare(spark)
     landing = landing_copy(spark, folder)
@@ -176,6 +177,6 @@ def incremental_publish_new_batches(spark: SparkSession, folder: str, batches_pe
     log = _copy(LS.committed_batches(manifest(spark, folder)), work_path(spark, "published-batches"))
 
     offered = offered_events(spark, folder)
-    LS.ingest_offered(spark, offered, landing, manifest_path, batches_per_commit)
+    LS.ingest_offered(spark, offered, landing, manifest_path, batches_per_commit, rows_per_commit=ROWS_PER_COMMIT)
     P.publish_landed_batches(spark, offered, landing, manifest_path, daily, published, log)
     return P.read_published(spark, published)

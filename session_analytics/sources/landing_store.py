@@ -7,9 +7,9 @@ visible all at once; the manifest records one row per batch attempt after its
 rows are committed. A run that stops between the two is safe to repeat: the
 rerun finds the rows already landed and adds nothing for them.
 
-Batches are committed in ascending ``batch_id``, in groups of whole batches
-holding about ``rows_per_commit`` offered rows (one batch per commit when it
-is 1). The rows to land are computed once for all pending batches (the set
+Batches are committed in ascending ``batch_id``, in groups of whole batches:
+a given number of them, or as many as hold about ``rows_per_commit`` offered
+rows. The rows to land are computed once for all pending batches (the set
 form of applying them in order, see :mod:`session_analytics.operators.landing`),
 staged under the shared checkpoint folder partitioned by commit group, and then
 appended group by group, so each commit reads only its own slice.
@@ -77,20 +77,22 @@ def ingest_offered(
     offered: DataFrame,
     landing_path: str,
     manifest_path: str | None = None,
-    batches_per_commit: int = 1,
+    batches_per_commit: int | None = 1,
     stage_path: str | None = None,
     now: dt.datetime | None = None,
+    rows_per_commit: int | None = None,
 ) -> IngestResult:
     """Land offered batches idempotently into the table at ``landing_path``.
 
     Creates the table if absent, skips batches the manifest marks committed,
     rejects a batch whole on any contract violation, appends only event ids
     not yet landed (first copy by batch order wins), and commits in batch
-    order so a failure keeps every earlier commit. With a manifest, each batch
-    attempt adds a manifest row (``committed`` or ``failed``).
+    order so a failure keeps every earlier commit. With ``batches_per_commit``
+    None, a commit holds whole batches of about ``rows_per_commit`` rows. With a
+    manifest, each batch attempt adds a manifest row (``committed`` or ``failed``).
     """
-    if batches_per_commit < 1:
-        raise ValueError("batches_per_commit must be at least 1")
+    if (rows_per_commit or 0 if batches_per_commit is None else batches_per_commit) < 1:
+        raise ValueError("batches_per_commit, or else rows_per_commit, must be at least 1")
     ensure_landing_table(spark, landing_path)
     manifest = read_manifest(spark, manifest_path)
     pending = offered.join(committed_batches(manifest), "batch_id", "left_anti")
@@ -98,12 +100,14 @@ def ingest_offered(
 
     arrival = pending.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
     decisions = batch_acceptance(pending).join(arrival, "batch_id")
-    # Commit groups: whole batches in id order, batches_per_commit in each.
+    # Commit groups: whole batches in id order.
     # One row per batch: this is the manifest-sized batch list, not event data.
     in_order = Window.orderBy("batch_id")
-    groups = decisions.withColumn(
-        "commit_group", F.floor((F.row_number().over(in_order) - 1) / batches_per_commit)
-    )
+    if batches_per_commit is None:
+        group = F.floor((F.sum("offered_rows").over(in_order) - F.col("offered_rows")) / rows_per_commit)
+    else:
+        group = F.floor((F.row_number().over(in_order) - 1) / batches_per_commit)
+    groups = decisions.withColumn("commit_group", group)
     stage = stage_path or work_path(spark, "ingest-stage")
     groups.write.mode("errorifexists").parquet(f"{stage}/batches")
     groups = spark.read.schema(groups.schema).parquet(f"{stage}/batches")

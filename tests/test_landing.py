@@ -49,6 +49,15 @@ def test_variants(spark, scratch):
     assert (report[3].accepted, report[3].inserted_rows) == (False, 0)
 
 
+def test_commits_follow_rows_and_hold_whole_batches(spark, scratch):
+    # made-up batches: 12 small ones, then one larger than a commit
+    rows = [good_offer(b, k, f"e{b}-{k}") for b in range(1, 14) for k in range(12 if b == 13 else 2)]
+    by_rows = LS.ingest_offered(spark, offered(spark, rows), f"{scratch}/rows", None, None, rows_per_commit=8)
+    assert by_rows.commits == 4 and by_rows.totals() == (36, 36)
+    assert LS.ingest_offered(spark, offered(spark, rows), f"{scratch}/batches", None, 5).commits == 3
+    assert LS.read_landing(spark, f"{scratch}/rows").exceptAll(LS.read_landing(spark, f"{scratch}/batches")).isEmpty()
+
+
 def test_columns_matched_by_name(spark, scratch):
     path = _landing(spark, f"{scratch}/landing")
     batch = offered(spark, [good_offer(1, 0, "r")])
