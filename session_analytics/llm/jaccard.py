@@ -24,7 +24,8 @@ SHARE = 20
 # N-grams in this many texts count as frequent. The list only orders columns; beyond the most frequent ones they stay in hash order.
 FREQUENT = 20
 MOST_FREQUENT = 1 << 18
-_TALLY_AT_ONCE = 1 << 20
+# Python workers keep the memory of their largest tally for as long as they live.
+_TALLY_AT_ONCE = 1 << 19
 
 
 def _packed(ascending: np.ndarray) -> bytes:
@@ -45,7 +46,10 @@ def frequent_ngrams(texts: DataFrame, text: str, width: int = WIDTH) -> tuple[np
         held, size = [], 0
 
         def flush():
-            keys, counts = np.unique(np.concatenate(held) >> COUNTED_SHIFT, return_counts=True)
+            keys = np.concatenate(held)
+            held.clear()
+            keys >>= COUNTED_SHIFT
+            keys, counts = np.unique(keys, return_counts=True)
             block, rest = (keys % np.uint64(blocks)).astype(np.int64), (keys // np.uint64(blocks)).astype("<u4")
             order = np.argsort(block, kind="stable")
             ends = np.cumsum(np.bincount(block, minlength=blocks))
@@ -60,7 +64,7 @@ def frequent_ngrams(texts: DataFrame, text: str, width: int = WIDTH) -> tuple[np
                 size += len(hashes)
                 if size >= _TALLY_AT_ONCE:
                     yield flush()
-                    held, size = [], 0
+                    size = 0
         if size:
             yield flush()
 

@@ -194,10 +194,11 @@ def linked_roots(entries: DataFrame, sets: DataFrame, texts: DataFrame, row_id:
     roots, links = None, None
     for turn in range(TURNS + 1):
         if turn < TURNS:
-            found = _confirmed(_chosen(entries, roots, turn), sizes, ngrams, percent)
+            found = forest(_confirmed(_chosen(entries, roots, turn), sizes, ngrams, percent))
         else:
+            # These are trees already. Another step in Python would take a second worker beside each task's own.
             found = _remaining_links(entries, roots, ngrams, percent)
-        found = written(forest(found), "links")
+        found = written(found, "links")
         links = found if links is None else links.unionByName(found)
         roots = components(links)
     return roots
